@@ -558,3 +558,57 @@ SELECT DISTINCT ON (s.delivery_id, record_id) s.delivery_id, record_id, diagnose
 FROM s JOIN deliveries d ON s.delivery_id = d.delivery_id
 WHERE d.layout = 'sqlite' AND d.feed = 'secretary' AND record_id IS NOT NULL
 ORDER BY s.delivery_id, record_id, s.line_no""")
+
+# ---------------------------------------------------------------------------
+# Messages.
+
+
+def _jint(key: str, kind: str = "INTEGER") -> str:
+    return (
+        f"CASE WHEN json_type(doc, '$.{key}') IN ('UBIGINT', 'BIGINT') "
+        f"THEN TRY_CAST(json_extract(doc, '$.{key}') AS {kind}) END"
+    )
+
+
+def _jdate(key: str) -> str:
+    txt = f"json_extract_string(doc, '$.{key}')"
+    return (
+        f"CASE WHEN json_type(doc, '$.{key}') = 'VARCHAR' AND regexp_full_match({txt}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') "
+        f"THEN CAST(try_strptime({txt}, '%d-%m-%Y') AS DATE) END"
+    )
+
+
+def _on(topic: str, expr: str) -> str:
+    return f"CASE WHEN topic = '{topic}' THEN {expr} END"
+
+
+DECODE_MESSAGES = f"""
+WITH t AS (
+  SELECT *, try(decode(value)) AS txt FROM feed_messages),
+j AS (SELECT *, CASE WHEN json_valid(txt) THEN txt END AS js FROM t),
+p AS (
+  SELECT *, coalesce(json_type(js) = 'OBJECT', false) AS parsed,
+    CASE WHEN json_type(js) = 'OBJECT' THEN js END AS doc
+  FROM j)
+SELECT topic, "partition", "offset", decode(key) AS msg_key, "timestamp" AS published_at, parsed,
+  coalesce({_on('hospital', _jdate('Data'))}, {_on('secretary', _jdate('Data'))}, {_on('who', _jdate('Data'))})
+    AS report_date,
+  coalesce({_on('hospital', _jint('CEP'))}, {_on('secretary', _jint('CEP'))}) AS cep,
+  {_on('who', _jint('CEP'))} AS island,
+  {_on('hospital', _jint('ID_Hospital'))} AS hospital_id,
+  {_on('hospital', _jint('Internado'))} AS admitted,
+  {_on('hospital', _jint('Idade'))} AS age,
+  {_on('hospital', _jint('Sexo'))} AS sex,
+  {_on('hospital', _jint('Sintoma1'))} AS symptom1,
+  {_on('hospital', _jint('Sintoma2'))} AS symptom2,
+  {_on('hospital', _jint('Sintoma3'))} AS symptom3,
+  {_on('hospital', _jint('Sintoma4'))} AS symptom4,
+  {_on('secretary', _jint('Diagnostico'))} AS diagnosed,
+  {_on('secretary', _jint('Vacinado'))} AS vaccinated,
+  {_on('secretary', _jint('Escolaridade'))} AS education,
+  coalesce({_on('secretary', _jint('Populacao', 'BIGINT'))}, {_on('who', _jint('Populacao', 'BIGINT'))})
+    AS population,
+  {_on('who', _jint('N_obitos'))} AS deaths,
+  {_on('who', _jint('N_recuperados'))} AS recovered,
+  {_on('who', _jint('N_vacinados', 'BIGINT'))} AS vaccinated_count
+FROM p"""
