@@ -37,7 +37,15 @@ def population_alerts(
     daily = df.groupBy(unit, day).agg(
         F.sum(value).cast("long").alias("total"),
         F.avg(F.col("population").cast("double")).alias("population"),
-    ).where(F.col("total").isNotNull())
+    )
+    return alerts_from_daily(daily, unit, baseline, factor, day)
+
+
+def alerts_from_daily(
+    daily: DataFrame, unit: str, baseline: str = "rate", factor: float = 1.0, day: str = "report_date"
+) -> DataFrame:
+    """Handler 5 over rows already reduced to one per unit and day (``total``, ``population``)."""
+    daily = daily.where(F.col("total").isNotNull())
     per_day = Window.partitionBy(day)
     if baseline == "rate":
         observed = F.lit(100000.0) * F.col("total") / F.col("population")
