@@ -109,19 +109,23 @@ def rejects(landed: DataFrame, which: Feed | str) -> DataFrame:
 def valid_lines(landed: DataFrame, which: Feed | str, columns: list[str] | None = None) -> DataFrame:
     """Typed valid rows with each landed line (delivery_id, line_no) once.
 
-    Copies of a line are identical, so any one is kept. The filter and the
-    projection run before the shuffle, which moves only the needed columns of
-    valid rows and is hash-partitioned on the line identity, so no place or
-    day can skew it. Patient feeds gain ``island``.
+    Copies of a line are identical, so the landed text is reduced to one row
+    per line first and parsed after that shuffle. Two reasons: the shuffle is
+    hash-partitioned on the line identity, so no place or day can skew it;
+    and parsing, the costly step, then runs in as many tasks as there are
+    shuffle partitions even when the input arrives as one large split (a
+    filter on parsed values cannot be pushed below the reduction). Patient
+    feeds gain ``island``.
     """
     f = feed(which)
-    out = clean(landed, f)
+    landed_once = landed.dropDuplicates(["delivery_id", "line_no"])
+    out = clean(landed_once, f)
     if f.place_column == "cep":
         out = out.withColumn("island", island_of_region("cep"))
     if columns is not None:
         keep = ["delivery_id", "line_no", *[c for c in columns if c not in ("delivery_id", "line_no")]]
         out = out.select(*keep)
-    return out.dropDuplicates(["delivery_id", "line_no"])
+    return out
 
 
 def drop_redeliveries(df: DataFrame, id_cols: list[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,8 @@ from epiflow.operators.publish import read_latest
 from epiflow.streaming import aggregates as agg
 from epiflow.streaming.dedupe import drop_redeliveries
 from epiflow.streaming.ingest import INGESTED_COLUMNS, QUARANTINE_COLUMNS, ingest_messages, read_message_files
-from epiflow.streaming.runner import late_rows, run_available, write_metrics
-from epiflow.workspace import job_folder, run_folder
+from epiflow.streaming.runner import observed_rows, read_metrics, record_late_rows, run_available
+from epiflow.workspace import job_folder
 
 MESSAGE_FILES = "feed_messages*.parquet"
 DELAY = "7 days"
@@ -39,10 +40,19 @@ DEDUPED_COLUMNS = [
 REGRESSION_FEATURES = ("vaccinated", "education", "population_m")
 
 
+STREAM_ROOT_CONF = "spark.epiflow.streamRoot"
+
+
 def _layers(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the shared ingest and redelivery layers for ``data_dir`` in this application."""
+    """Folder of the stream layers, aggregates and checkpoints for the messages in ``data_dir``.
+
+    Set ``spark.epiflow.streamRoot`` to a shared folder to let a new
+    application resume the streams where the last one stopped; by default
+    the folder belongs to this application.
+    """
+    base = spark.conf.get(STREAM_ROOT_CONF, None) or job_folder(spark, "streams", spark.sparkContext.applicationId)
     key = "".join(ch if ch.isalnum() else "_" for ch in data_dir.strip("/"))[-80:]
-    return job_folder(spark, "streams", spark.sparkContext.applicationId, key)
+    return f"{base.rstrip('/')}/{key}"
 
 
 def run_ingest(spark: SparkSession, data_dir: str) -> str:
@@ -91,18 +101,32 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/deduped").select(*DEDUPED_COLUMNS)
 
 
+def _record_late(spark: SparkSession, out: str, query, versions: str, keys) -> int:
+    """Late rows of an aggregation job so far: rows seen by all its runs minus rows in its groups."""
+    try:
+        counted = read_latest(spark, versions, keys).agg(F.sum(agg.ROWS_COLUMN)).first()[0] or 0
+    except AnalysisException:
+        counted = 0
+    return record_late_rows(f"{out}/metrics.json", observed_rows(query, agg.INPUT_OBSERVATION), int(counted))
+
+
 def _daily(spark: SparkSession, data_dir: str, kind: str, name: str) -> tuple[str, int]:
     root = run_dedupe(spark, data_dir)
-    out = run_folder(spark, "streams", name)
+    out = f"{root}/{name}"
     patients = _deduped_stream(spark, root).where(F.col("topic").isin("hospital", "secretary"))
     daily = agg.counted_by_day(patients, ["cep"], agg.daily_measures(kind), DELAY)
     query = run_available(
         daily.writeStream.outputMode("update").foreachBatch(agg.versioned_sink(f"{out}/versions")),
         f"{out}/checkpoint",
     )
-    dropped = late_rows(query)
-    write_metrics(f"{out}/metrics.json", late_rows=dropped)
-    return out, dropped
+    return out, _record_late(spark, out, query, f"{out}/versions", ["report_date", "cep"])
+
+
+def late_row_count(spark: SparkSession, data_dir: str, job: str = "daily_totals") -> int:
+    """Rows the watermark has dropped as late so far in ``job`` (``daily_totals``, ``merge``,
+    ``moving_average`` or ``alerts``), summed over all runs."""
+    path = f"{_layers(spark, data_dir)}/{job}/metrics.json"
+    return int(read_metrics(path).get("late_rows", 0))
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,12 +148,12 @@ def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _closing(spark: SparkSession, data_dir: str, topic: str, keys, measures, derive, name: str) -> DataFrame:
     root = run_dedupe(spark, data_dir)
-    out = run_folder(spark, "streams", name)
+    out = f"{root}/{name}"
     rows = _deduped_stream(spark, root).where(F.col("topic") == topic)
     daily = agg.counted_by_day(rows, keys, measures, DELAY)
     closer = agg.ClosingDays(spark, out, keys, derive, DELAY_DAYS)
     query = run_available(daily.writeStream.outputMode("update").foreachBatch(closer), f"{out}/checkpoint")
-    write_metrics(f"{out}/metrics.json", late_rows=late_rows(query))
+    _record_late(spark, out, query, closer.daily_path, [*keys, "report_date"])
     closer.finish()
     return closer.result()
 
@@ -167,7 +191,7 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _running(spark: SparkSession, data_dir: str, build, name: str) -> str:
     root = run_dedupe(spark, data_dir)
-    out = run_folder(spark, "streams", name)
+    out = f"{root}/{name}"
     secretary = _deduped_stream(spark, root).where(F.col("topic") == "secretary")
     run_available(
         build(secretary).writeStream.outputMode("complete").foreachBatch(build.sink(f"{out}/versions")),

@@ -1,10 +1,11 @@
 """Continuous ingestion of the feed topics: typed table plus quarantine.
 
 The decoding and validity rules are the batch ones (:mod:`epiflow.sources.messages`),
-applied to a stream. Valid messages are appended to a typed table partitioned
-by report day and invalid ones to a quarantine table with their raw text and
-one reason. Both sinks are file sinks with their own checkpoints, so a stop
-and restart neither loses nor repeats output rows.
+applied to a stream. Each micro-batch is decoded once; valid messages are
+written to a typed table partitioned by micro-batch and report day and
+invalid ones to a quarantine table with their raw text and one reason. One
+checkpoint covers both, and a replayed micro-batch overwrites its own
+folders, so a stop and restart neither loses nor repeats output rows.
 """
 
 from __future__ import annotations
@@ -56,14 +57,44 @@ def quarantined_rows(decoded: DataFrame) -> DataFrame:
     )
 
 
+def spread(batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition a micro-batch on ``keys`` when it arrives in fewer splits than the cluster has cores.
+
+    A broker topic with many partitions arrives well split and is left as
+    it is; a batch read from a few files would otherwise be decoded in a
+    few tasks.
+    """
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() >= cores:
+        return batch
+    return batch.repartition(*keys)
+
+
+def ingest_batch(table_path: str, quarantine_path: str):
+    """foreachBatch handler: decode a micro-batch once, write valid rows and quarantine.
+
+    Each micro-batch goes to its own ``batch=<id>`` folder of both tables and
+    a replay of a batch overwrites that folder, so output is written exactly
+    once. The typed table is further partitioned by ``report_date``.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = classified(spread(batch, ["topic", "partition", "offset"])).persist()
+        try:
+            (
+                valid_rows(decoded).write.mode("overwrite").partitionBy("report_date")
+                .parquet(f"{table_path}/batch={batch_id}")
+            )
+            quarantined_rows(decoded).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        finally:
+            decoded.unpersist()
+
+    return write
+
+
 def ingest_messages(messages: DataFrame, table_path: str, quarantine_path: str, checkpoint_root: str) -> None:
     """Run ingestion of everything available: typed table by report day and quarantine table."""
-    decoded = classified(messages)
     run_available(
-        valid_rows(decoded).writeStream.format("parquet").partitionBy("report_date").option("path", table_path),
+        messages.writeStream.foreachBatch(ingest_batch(table_path, quarantine_path)),
         f"{checkpoint_root}/ingest",
     )
-    run_available(
-        quarantined_rows(decoded).writeStream.format("parquet").option("path", quarantine_path),
-        f"{checkpoint_root}/quarantine",
-    )
