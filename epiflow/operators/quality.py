@@ -109,17 +109,16 @@ def rejects(landed: DataFrame, which: Feed | str) -> DataFrame:
 def valid_lines(landed: DataFrame, which: Feed | str, columns: list[str] | None = None) -> DataFrame:
     """Typed valid rows with each landed line (delivery_id, line_no) once.
 
-    Copies of a line are identical, so the landed text is reduced to one row
-    per line first and parsed after that shuffle. Two reasons: the shuffle is
-    hash-partitioned on the line identity, so no place or day can skew it;
-    and parsing, the costly step, then runs in as many tasks as there are
-    shuffle partitions even when the input arrives as one large split (a
-    filter on parsed values cannot be pushed below the reduction). Patient
-    feeds gain ``island``.
+    Every row is parsed once, where it is read; copies of a line are
+    identical, so the typed rows are reduced to one per line by a hash
+    aggregation over fixed-width values, hash-partitioned on the line
+    identity so no place or day can skew it. The domain check then reads
+    the typed values after the shuffle: it cannot be pushed below the
+    reduction, so no value is parsed twice. Patient feeds gain ``island``.
     """
     f = feed(which)
-    landed_once = landed.dropDuplicates(["delivery_id", "line_no"])
-    out = clean(landed_once, f)
+    typed = conform(landed, f).dropDuplicates(["delivery_id", "line_no"])
+    out = typed.where(validity(f, {n: F.col(n) for n in f.value_names}))
     if f.place_column == "cep":
         out = out.withColumn("island", island_of_region("cep"))
     if columns is not None:
