@@ -91,19 +91,45 @@ def with_validity(landed: DataFrame, which: Feed | str, flag: str = "is_valid")
     )
 
 
+TYPED_PREFIX = "_typed_"
+
+
+def parsed_once(landed: DataFrame, which: Feed | str, keep_text: bool = False) -> DataFrame:
+    """Identity columns and every value parsed exactly once, as ``_typed_<field>`` columns.
+
+    Catalyst pushes a filter below the projection that computes its inputs
+    and substitutes the expressions, so a filter on parsed values would parse
+    each value again for every rule that reads it, and once more for the
+    output. Parsing inside a generator over a one-row array prevents that:
+    a filter on the generator's output cannot move below it. With
+    ``keep_text`` the landed text columns are kept beside the typed ones.
+    """
+    f = feed(which)
+    typed = parsed_columns(f)
+    row = F.struct(*[typed[n].alias(f"{TYPED_PREFIX}{n}") for n in f.value_names])
+    text = list(f.value_names) if keep_text else []
+    return landed.select(*_identity(f), *text, F.inline(F.array(row)))
+
+
+def _typed_refs(f: Feed) -> dict[str, Column]:
+    return {n: F.col(f"{TYPED_PREFIX}{n}") for n in f.value_names}
+
+
 def clean(landed: DataFrame, which: Feed | str) -> DataFrame:
     """Handler 1: typed rows that are complete and within domain, repeats kept as they come."""
     f = feed(which)
-    typed = parsed_columns(f)
-    return landed.where(validity(f, typed)).select(*_identity(f), *[typed[n].alias(n) for n in f.value_names])
+    typed = _typed_refs(f)
+    kept = parsed_once(landed, f).where(validity(f, typed))
+    return kept.select(*_identity(f), *[typed[n].alias(n) for n in f.value_names])
 
 
 def rejects(landed: DataFrame, which: Feed | str) -> DataFrame:
     """Rows that :func:`clean` removes, with raw text and every reason in column order."""
     f = feed(which)
-    typed = parsed_columns(f)
+    typed = _typed_refs(f)
     reasons = F.array_compact(F.array(*reason_entries(f, typed)))
-    return landed.where(~validity(f, typed)).select(*_identity(f), *f.value_names, reasons.alias("reasons"))
+    removed = parsed_once(landed, f, keep_text=True).where(~validity(f, typed))
+    return removed.select(*_identity(f), *f.value_names, reasons.alias("reasons"))
 
 
 def valid_lines(landed: DataFrame, which: Feed | str, columns: list[str] | None = None) -> DataFrame:
