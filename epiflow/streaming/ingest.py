@@ -75,14 +75,17 @@ def ingest_batch(table_path: str, quarantine_path: str):
 
     Each micro-batch goes to its own ``batch=<id>`` folder of both tables and
     a replay of a batch overwrites that folder, so output is written exactly
-    once. The typed table is further partitioned by ``report_date``.
+    once. The typed table is further partitioned by ``report_date``; rows are
+    range-partitioned by day and offset first, so each task writes few day
+    folders and a day holding many rows is still split across tasks.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = classified(spread(batch, ["topic", "partition", "offset"])).persist()
         try:
             (
-                valid_rows(decoded).write.mode("overwrite").partitionBy("report_date")
+                valid_rows(decoded).repartitionByRange("report_date", "partition", "offset")
+                .write.mode("overwrite").partitionBy("report_date")
                 .parquet(f"{table_path}/batch={batch_id}")
             )
             quarantined_rows(decoded).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
