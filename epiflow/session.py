@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
 
-from epiflow.workspace import job_folder, local_path
-
 # Settings every job relies on: UTC dates, adaptive execution with skew
 # handling and partition coalescing, Arrow for the few pandas steps.
 RECOMMENDED_CONF = {
@@ -34,7 +33,7 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> str:
-    """Zip this package into the shared folder and add it to the session's Python path.
+    """Zip this package on the driver and let Spark hand it to the Python workers.
 
     The pandas steps (regression solve, database scans, file writers,
     stateful stream steps) run in Python workers, which need the package the
@@ -46,9 +45,7 @@ def ship_package(spark: SparkSession) -> str:
     if app in _SHIPPED or spark.conf.get("spark.epiflow.shipPackage", "true") == "false":
         return app
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = local_path(job_folder(spark, "code", app))
-    os.makedirs(target_dir, exist_ok=True)
-    archive = os.path.join(target_dir, "epiflow.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="epiflow-"), "epiflow.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, dirs, files in os.walk(package_dir):
             dirs[:] = [d for d in dirs if d != "__pycache__"]
