@@ -59,8 +59,8 @@ def _set_id(shingles: np.ndarray) -> int:
 
 def _signed(batches):
     for batch in batches:
-        ids, sizes, sets, signatures = batch.column(0), [], [], []
-        for shingles in shingle_sets(batch.column(1)):
+        sizes, sets, signatures = [], [], []
+        for shingles in shingle_sets(batch.column(2)):
             sizes.append(len(shingles))
             sets.append(_set_id(shingles) if len(shingles) else None)
             signatures.append(signature(shingles))
@@ -70,13 +70,13 @@ def _signed(batches):
         per = len(keys) // max(1, len(sizes))
         yield pa.RecordBatch.from_arrays(
             [
-                ids,
+                *batch.columns[:2],
                 pa.array(sizes, pa.int64()),
                 pa.array(sets, pa.int64()),
                 pa.ListArray.from_arrays(np.arange(0, len(packed) + 1, PARTS * BITS // 64, dtype=np.int32), packed),
                 pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, max(1, per), dtype=np.int32), keys),
             ],
-            ["doc_id", "n_shingles", "set_id", "signature", "keys"],
+            ["doc_id", "row_key", "n_shingles", "set_id", "signature", "keys"],
         )
 
 
@@ -120,7 +120,7 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 def _compared(block: pa.Table) -> pa.Table:
     """Pairs of a bucket's sets with close sketches, of different components, each in the first bucket they share."""
     ids, component, size, part = (block[c].to_numpy() for c in ("set_id", "component", "n", "part"))
-    sketch, signatures = _matrix(block["sketch"]), _matrix(block["signature"]).view("<u2")
+    sketch, signatures = _matrix(block["sketch"]).view(np.uint64), _matrix(block["signature"]).view("<u2")
     place, across = block["place"][0].as_py(), block["i"][0].as_py() != block["j"][0].as_py()
     most, pairs = _most_differing_bits(SKETCH_PARTS, SKETCH_BITS), []
     for x in range(len(ids)):
@@ -145,7 +145,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, set_id, component_id, kept)`` for every row of ``docs``.
+    """``(doc_id, n_shingles, component_id, kept, component, row_key)`` for every row of ``docs``.
 
     Documents whose sets of five-word shingles overlap by 75 % or more are
     linked; ``component_id`` is the smallest ``doc_id`` reachable over links and
@@ -162,14 +162,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Texts without words (or null) have no set, link with nothing and are their
     own component; rows without ``doc_id`` take part, and are kept only when no
     row of their component has an id. Rows that repeat a kept ``doc_id`` and text are all
-    marked kept. Other columns of ``docs`` are not read.
+    marked kept. ``component`` identifies the group also where no row has an id
+    (null without words), ``row_key`` a row's id and text. Other columns of
+    ``docs`` are not read.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
     signed = saved(
         texts.mapInArrow(
             _signed,
-            "doc_id long, n_shingles long, set_id long, signature array<long>, keys array<long>",
+            "doc_id long, row_key long, n_shingles long, set_id long, signature array<long>, keys array<long>",
         ),
         "signatures",
     )
@@ -226,22 +228,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = links.union(_confirmed(rest, sets))
 
     component = connected_components(links).withColumnRenamed("node", "set_id")
-    members = nodes.select("set_id", "doc_id").join(component, "set_id")
-    first = members.groupBy("component").agg(F.min("doc_id").alias("linked_id"))
-    linked = component.join(first, "component").select("set_id", "linked_id")
-    own = nodes.select("set_id", F.col("doc_id").alias("own_id")).join(linked, "set_id", "left")
-    own = own.select("set_id", F.coalesce("linked_id", "own_id").alias("component_id"))
-    result = signed.select("doc_id", "n_shingles", "set_id").join(own, "set_id", "left")
+    node = nodes.select("set_id", "doc_id").join(component, "set_id", "left")
+    node = node.withColumn("component", F.coalesce("component", "set_id"))
+    first = node.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    of_set = node.select("set_id", "component").join(first, "component")
+    result = signed.select("doc_id", "row_key", "n_shingles", "set_id").join(of_set, "set_id", "left")
     component_id = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    kept = F.col("doc_id").eqNullSafe(component_id)
     return result.select(
-        "doc_id",
-        "n_shingles",
-        "set_id",
-        component_id.alias("component_id"),
-        F.col("doc_id").eqNullSafe(component_id).alias("kept"),
+        "doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"), "component", "row_key"
     )
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each component one row that has its smallest ``doc_id``.
+
+    Texts without words stay, but of rows equal in ``doc_id`` and text only one.
+    """
+    found = near_duplicates(docs)
+    alone = found.where("component is null").select("row_key")
+    first = found.where("component is not null and kept").groupBy("component").agg(F.min("row_key").alias("row_key"))
+    chosen = first.select("row_key").union(alone).distinct()
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    chosen = chosen.withColumnRenamed("row_key", "__row")
+    return keyed.join(chosen, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count, component and verdict of every document."""
-    return near_duplicates(documents(spark, folder)).drop("set_id")
+    return near_duplicates(documents(spark, folder)).drop("component", "row_key")
