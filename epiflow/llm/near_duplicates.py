@@ -23,7 +23,7 @@ CHUNK_ERRORS = 1  # values of a chunk that may differ
 # values have a chunk with at most CHUNK_ERRORS differences, and so share a key.
 MOST_DIFFERENCES = PARTS // CHUNK * (CHUNK_ERRORS + 1) - 1
 
-SKETCH_PARTS = 384  # values of the longer signature that sets sharing a key are compared by first
+SKETCH_PARTS = 512  # values of the longer signature that sets sharing a key are compared by first
 SKETCH_BITS = 8
 BUCKET_BLOCK = 1000  # sets of a bucket compared at a time with as many others
 
@@ -120,19 +120,18 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 def _compared(block: pa.Table) -> pa.Table:
     """Pairs of a bucket's sets with close sketches, of different components, each in the first bucket they share."""
     ids, component, size, part = (block[c].to_numpy() for c in ("set_id", "component", "n", "part"))
-    sketch, signatures = _matrix(block["sketch"]).view(np.uint64), _matrix(block["signature"]).view("<u2")
-    place, across = block["place"][0].as_py(), block["i"][0].as_py() != block["j"][0].as_py()
-    most, pairs = _most_differing_bits(SKETCH_PARTS, SKETCH_BITS), []
-    for x in range(len(ids)):
-        near = np.minimum(size[x], size) * 100 >= np.maximum(size[x], size) * SIMILARITY_PERCENT
-        near &= (component != component[x]) & (part > part[x] if across else ids > ids[x])
-        near = np.flatnonzero(near)
-        near = near[np.bitwise_count(sketch[near] ^ sketch[x]).sum(axis=1) <= most]
-        if len(near):
-            equal = (signatures[near] == signatures[x]).reshape(len(near), -1, CHUNK)
-            shared = equal[:, :, _KEPT_VALUES].all(axis=3).reshape(len(near), -1)
-            pairs += [(ids[x], ids[y]) for y in near[shared.argmax(axis=1) == place]]
-    return pa.table({c: pa.array([p[k] for p in pairs], pa.int64()) for k, c in enumerate("ab")})
+    bits = np.unpackbits(_matrix(block["sketch"]).view("u1"), axis=1).astype(np.float32) * 2 - 1
+    differing = (bits.shape[1] - bits @ bits.T) / 2
+    near = differing <= _most_differing_bits(SKETCH_PARTS, SKETCH_BITS)
+    near &= np.minimum.outer(size, size) * 100 >= np.maximum.outer(size, size) * SIMILARITY_PERCENT
+    near &= component[:, None] != component
+    order = part if block["i"][0].as_py() != block["j"][0].as_py() else ids
+    x, y = np.nonzero(near & (order[:, None] < order))
+    signatures = _matrix(block["signature"]).view("<u2")
+    equal = (signatures[x] == signatures[y]).reshape(len(x), PARTS // CHUNK, CHUNK)
+    shared = equal[:, :, _KEPT_VALUES].all(axis=3).reshape(len(x), PARTS // CHUNK * len(_KEPT_VALUES))
+    first = shared.argmax(axis=1) == block["place"][0].as_py()
+    return pa.table({"a": ids[x[first]], "b": ids[y[first]]})
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
