@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 # Characters stripped around a landed value: ASCII space and tab.
 EDGE_BLANKS = " \t"
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DAY_FIRST_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DAY_FIRST_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 DAY_FIRST_FORMAT = "dd-MM-yyyy"
 
 

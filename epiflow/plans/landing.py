@@ -16,7 +16,7 @@ from epiflow.operators.ingest import TYPED_COLUMNS, ingest, typed_lines
 from epiflow.plans import inputs
 from epiflow.schemas import HOSPITAL, SECRETARY, WHO, Feed
 from epiflow.sources.landed import read_feed
-from epiflow.workspace import job_folder
+from epiflow.workspace import folder_key, job_folder
 
 
 def _conform(feed: Feed):
@@ -84,7 +84,7 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest(feed: Feed):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        root = job_folder(spark, "landing", _folder_key(data_dir))
+        root = job_folder(spark, "landing", folder_key(data_dir))
         return ingest(
             spark,
             read_feed(spark, data_dir, feed),
@@ -102,12 +102,6 @@ def _ingest(feed: Feed):
     return job
 
 
-def _folder_key(data_dir: str) -> str:
-    """A readable folder name for the tables landed from ``data_dir``."""
-    key = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in data_dir.strip("/"))
-    return key[-80:] or "data"
-
-
 ingest_hospital = _ingest(HOSPITAL)
 ingest_secretary = _ingest(SECRETARY)
 ingest_who = _ingest(WHO)

@@ -27,10 +27,11 @@ from epiflow.streaming import aggregates as agg
 from epiflow.streaming.dedupe import drop_redeliveries
 from epiflow.streaming.ingest import INGESTED_COLUMNS, QUARANTINE_COLUMNS, ingest_messages, read_message_files
 from epiflow.streaming.runner import observed_rows, read_metrics, record_late_rows, run_available
-from epiflow.workspace import job_folder
+from epiflow.workspace import folder_key, job_folder
 
 MESSAGE_FILES = "feed_messages*.parquet"
-DELAY = "7 days"
+# Spark drops events at the watermark itself, and a day exactly seven days back still counts.
+DELAY = "7 days 1 second"
 DELAY_DAYS = 7
 
 DEDUPED_COLUMNS = [
@@ -51,8 +52,7 @@ def _layers(spark: SparkSession, data_dir: str) -> str:
     the folder belongs to this application.
     """
     base = spark.conf.get(STREAM_ROOT_CONF, None) or job_folder(spark, "streams", spark.sparkContext.applicationId)
-    key = "".join(ch if ch.isalnum() else "_" for ch in data_dir.strip("/"))[-80:]
-    return f"{base.rstrip('/')}/{key}"
+    return f"{base.rstrip('/')}/{folder_key(data_dir)}"
 
 
 def run_ingest(spark: SparkSession, data_dir: str) -> str:
@@ -71,7 +71,7 @@ def run_dedupe(spark: SparkSession, data_dir: str) -> str:
     schema = spark.read.parquet(f"{root}/ingested").schema
     stream = spark.readStream.schema(schema).parquet(f"{root}/ingested")
     run_available(
-        drop_redeliveries(stream, delay=DELAY, delay_days=DELAY_DAYS)
+        drop_redeliveries(stream, delay_days=DELAY_DAYS)
         .writeStream.format("parquet").option("path", f"{root}/deduped"),
         f"{root}/checkpoints/dedupe",
     )

@@ -35,7 +35,7 @@ _TYPES = {
     "vaccinated_count": "bigint",
 }
 
-_STRICT_DATE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+_STRICT_DATE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 
 
 def value_text(value: Column | str = "value") -> Column:
@@ -135,7 +135,11 @@ def quarantine_reason() -> Column:
 
 def decode_with_document(messages: DataFrame) -> DataFrame:
     """Decoded rows plus the raw ``value`` and parsed ``_doc``, for validation and quarantine."""
-    doc = F.call_function("try_parse_json", value_text("value"))
+    # The parser stops after the first value; text after it can't be valid both in an object and in an array.
+    text = value_text("value")
+    wrapped = F.call_function("try_parse_json", F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    doc = F.when(alone, F.try_variant_get(wrapped, "$.v", "variant"))
     is_object = F.coalesce(F.call_function("schema_of_variant", doc).startswith("OBJECT<"), F.lit(False))
     staged = messages.select(
         "topic", "partition", "offset", "value",

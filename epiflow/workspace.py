@@ -7,6 +7,7 @@ results with it. Nothing here deletes anything.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -33,6 +34,12 @@ def run_folder(spark: SparkSession, *parts: str) -> str:
     return job_folder(spark, *parts, f"run-{uuid.uuid4().hex[:12]}")
 
 
+def folder_key(path: str) -> str:
+    """A readable folder name for ``path`` that no other path has."""
+    key = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in path.strip("/"))[-60:]
+    return f"{key}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+
+
 def local_path(path: str) -> str:
     """Filesystem path of a ``file:`` URI, for code that writes files with Python."""
     if path.startswith("file://"):
@@ -40,10 +47,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def ensure_dir(path: str) -> str:
-    """Create a local folder (and parents) for Python-side writers; returns the local path."""
-    p = local_path(path)
-    os.makedirs(p, exist_ok=True)
-    return p

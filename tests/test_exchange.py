@@ -10,7 +10,7 @@ import pytest
 from epiflow.plans import exchange, landing
 from epiflow.plans import reference_sql as ref
 
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 
 CASES = {
     "hospital_csv_roundtrip": (exchange.hospital_csv_roundtrip, ref.HOSPITAL_CSV_ROUNDTRIP),

@@ -7,7 +7,7 @@ import pytest
 from epiflow.plans import analytics, audits, landing
 from epiflow.plans import reference_sql as ref
 
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 
 CASES = {
     "conform_hospital": (landing.conform_hospital, ref.CONFORM_HOSPITAL),

@@ -10,7 +10,7 @@ import pytest
 from epiflow.operators import stats
 from epiflow.plans import analytics, inputs
 
-from conftest import data_dir
+from table_checks import data_dir
 
 FEATURES = ("vaccinated", "education", "population_m")
 NAMES = ["intercept", "coef_vaccinated", "coef_education", "coef_population_m"]

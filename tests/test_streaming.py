@@ -24,7 +24,7 @@ import pytest
 from epiflow.plans import exchange, streams
 from epiflow.sources import messages as msg
 
-from conftest import data_dir
+from table_checks import data_dir
 
 DAY = dt.timedelta(days=1)
 WEEK_US = 7 * 86_400 * 1_000_000
