@@ -131,11 +131,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[str], np.nd
     The sample is the SAMPLE_ROWS distinct texts with the smallest hashes, so
     copies don't weigh more.
     """
-    texts = labelled(docs.select("doc_id", "text"), labels, "toxic", FOLDS, HELD_OUT_FOLD).where("text is not null")
-    hashed = texts.select(F.xxhash64("text").alias("id"), "doc_id", "label")
-    hashed = hashed.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
-    chosen = hashed.orderBy("id").limit(SAMPLE_ROWS)
-    sample = saved(chosen.join(docs.select("doc_id", "text").dropDuplicates(["doc_id"]), "doc_id"), "toxicity-sample")
+    hashed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("id"))
+    known = labelled(hashed, labels, "toxic", FOLDS, HELD_OUT_FOLD).groupBy("id")
+    chosen = known.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")).orderBy("id").limit(SAMPLE_ROWS)
+    # Only the sample's texts move: it has a bounded number of ids.
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.xxhash64("text") == F.col("id"))
+    sample = saved(texts.dropDuplicates(["id"]), "toxicity-sample")
     toxic, ordinary = _dictionaries(sample.where("id % 2 = 0"))
     rest = sample.where("id % 2 <> 0").select("label", "text")
     rows = rest.mapInArrow(_features(toxic, ordinary), "label int, features array<double>").collect()
