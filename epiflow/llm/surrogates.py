@@ -32,7 +32,7 @@ _KINDS = {
 }
 _FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _KINDS.items()))
 # Without one of these a text has nothing to find; Arrow looks for them quickly.
-_HINT = r"\d{3}|@|\d\.\d|" + "|".join(t for titles in _TITLES.values() for t in titles)
+_HINT = r"\d{3}|@|\d\.\d|[0-9A-Fa-f]{32}|[A-Z]{2}\d{2} ?[A-Z0-9]{4}|" + "|".join(t for titles in _TITLES.values() for t in titles)
 
 # Names that stand in for others, by script, for each gender and as surnames.
 _NAMES = {

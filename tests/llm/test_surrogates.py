@@ -39,6 +39,15 @@ def test_documents(spark):
     assert with_surrogates(docs.limit(0), b"key").count() == 0
 
 
+def test_entities_without_three_digits_in_a_row(spark):
+    # Made up for the test: each is the only entity of its text.
+    private = ["a1b2c3d4e5f6a7b8c9d0e1f2a3b4c5d6", "A1B2C3D4E5F6A7B8C9D0E1F2A3B4C5D6E7F8A9B0", "MT84 MALT 01AB 2CD3 EF45"]
+    docs = spark.createDataFrame([(i, f"made up: {x} ends") for i, x in enumerate(private)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in with_surrogates(docs, b"key").collect()}
+    for i, found in enumerate(private):
+        assert found not in got[i] and re.fullmatch("made up: [A-Za-z0-9 ]{%d} ends" % len(found), got[i])
+
+
 def test_permutation_is_one_to_one():
     for kind in ("number", "phone"):
         assert len({surrogate(b"k", kind, f"{i:07}", 0) for i in range(5000)}) == 5000
