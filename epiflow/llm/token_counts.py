@@ -38,12 +38,13 @@ def _ends(end_id: int, width: int):
     return scan
 
 
-def token_counts(spark: SparkSession, files: str, end_id: int, width: int = 2) -> DataFrame:
+def token_counts(spark: SparkSession, files: str | DataFrame, end_id: int, width: int = 2) -> DataFrame:
     """``(file, document, start, n_tokens, complete)`` for every document of the token files ``files``.
 
-    ``files`` is a path or glob that Spark can list; files hold little-endian
-    unsigned ids of ``width`` bytes, each document followed by ``end_id``, which
-    counts as its last token. Blocks of BLOCK_BYTES are searched on their own.
+    ``files`` is a path or glob that Spark can list, or a table ``(file, length)``
+    of the files to read and their bytes. Files hold little-endian unsigned ids
+    of ``width`` bytes, each document followed by ``end_id``, which counts as its
+    last token. Blocks of BLOCK_BYTES are searched on their own.
     A document that began in an earlier block is completed from a running
     maximum over the blocks' last ends, and numbered from a running sum of
     their counts; both have a row per block. Tokens after the last ``end_id`` of
@@ -51,8 +52,9 @@ def token_counts(spark: SparkSession, files: str, end_id: int, width: int = 2) -
     id are ignored. An empty file has no documents.
     """
     ship_package(spark)
-    listed = spark.read.format("binaryFile").load(files).select(F.col("path").alias("file"), "length")
-    listed = saved(listed, "token-file-list")
+    if isinstance(files, str):
+        files = spark.read.format("binaryFile").load(files).withColumnRenamed("path", "file")
+    listed = saved(files.select("file", "length"), "token-file-list")
     blocks = listed.where("length > 0").select(
         "file", F.explode(F.expr(f"sequence(0L, (length - 1) div {BLOCK_BYTES})")).alias("block")
     )
