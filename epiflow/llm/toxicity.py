@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import log
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,6 +19,7 @@ FOLDS, HELD_OUT_FOLD = 3, 1
 SAMPLE_ROWS = 12_000  # distinct labelled texts that are learned from, at most
 DICTIONARY_SEGMENTS = 200
 LEAST_DOCUMENTS = 5  # toxic texts that a segment of the dictionary occurs in
+FALSE_SHARE = 0.05  # expected share of segments that stand out by chance only, at most
 PREFIXES = (5, 6, 8)  # lengths of the word beginnings that are candidates besides whole words
 TOXIC_SCORE = 0.7
 MOST_WORDS = 1_000_000  # distinct words whose savings a worker remembers
@@ -113,18 +116,35 @@ def _dictionaries(sample: DataFrame) -> tuple[list[str], list[str]]:
     segments = F.explode(F.array(*(F.substring("word", 1, n) for n in PREFIXES), F.col("word"))).alias("segment")
     found = words.select("id", "label", segments).where("length(segment) >= 4").distinct()
     found = found.groupBy("segment").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
+    found = saved(found.where(F.col("all") >= LEAST_DOCUMENTS), "toxicity-segments")
     share = n_toxic / max(n, 1)
-    # How far the toxic texts among those with the segment exceed their share, in standard deviations.
-    excess = (F.col("toxic") - F.col("all") * share) / F.sqrt(F.col("all") * share * (1 - share) + 1e-9)
-    found = found.where(F.col("toxic") >= LEAST_DOCUMENTS).withColumn("excess", excess)
-    found = found.orderBy(F.desc("excess"), F.desc(F.length("segment")), "segment").limit(DICTIONARY_SEGMENTS).collect()
-    toxic: list[str] = []
-    for row in found:
-        if row.excess >= found[0].excess / 4 and not any(row.segment.startswith(t) or t.startswith(row.segment) for t in toxic):
-            toxic.append(row.segment)
+    frequent = found.where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") > F.col("all") * share))
+    toxic = _standing_out([tuple(row) for row in frequent.collect()], found.count(), share)
     return toxic, [w for w in common if not any(w.startswith(t) for t in toxic)]
 
 
+def _standing_out(counts: list[tuple[str, int, int]], tested: int, share: float) -> list[str]:
+    """Segments that more toxic texts hold than chance explains, the clearest first, none the beginning of another.
+
+    ``counts`` has each segment's toxic texts and all its texts. Chernoff's bound
+    limits the chance of so many toxic ones, and the procedure of Benjamini and
+    Hochberg corrects for the number of segments tested. A segment's own texts
+    decide, so frequent segments don't displace those of a rarer language.
+    """
+
+    def evidence(toxic: int, total: int) -> float:
+        clean = total - toxic
+        return toxic * log(toxic / total / share) + (clean * log(clean / total / (1 - share)) if clean else 0.0)
+
+    ranked = sorted((-evidence(toxic, total), -len(segment), segment) for segment, toxic, total in counts)
+    passed = [i for i, row in enumerate(ranked, 1) if -row[0] >= log(tested / FALSE_SHARE / i)]
+    chosen: list[str] = []
+    for _, _, segment in ranked[:max(passed, default=0)]:
+        if not any(segment.startswith(c) or c.startswith(segment) for c in chosen):
+            chosen.append(segment)
+    return chosen[:DICTIONARY_SEGMENTS]
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[str], np.ndarray]:
     """Dictionaries from one half of a bounded sample of labelled texts, and thresholds calibrated on the other.
 

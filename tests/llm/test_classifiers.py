@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from epiflow.llm import toxicity as toxicity_module
 from epiflow.llm.quality import document_quality, quality
 from epiflow.llm.toxicity import document_toxicity, toxicity
 
@@ -33,3 +34,13 @@ def test_odd_rows(spark, score, label):
     assert len(rows) == len(texts) and all(0 <= r.score <= 1 for r in rows)
     assert score(docs.limit(0), labels).count() == 0
     assert score(docs, labels.limit(0)).count() == len(texts)
+
+
+def test_words_of_a_rare_language_stand_out(spark, monkeypatch):
+    # Texts and words are made up for the test.
+    texts = [(1, "grumblefish over there")] * 400 + [(1, "zankapfel dort")] * 12 + [(0, "quiet words over there dort")] * 1600
+    sample = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "id long, label int, text string")
+    for most in (200, 2):
+        monkeypatch.setattr(toxicity_module, "DICTIONARY_SEGMENTS", most)
+        toxic, ordinary = toxicity_module._dictionaries(sample)
+        assert toxic == ["grumblefish", "zankapfel"] and "quiet" in ordinary
