@@ -23,6 +23,7 @@ FALSE_SHARE = 0.05  # expected share of segments that stand out by chance only,
 PREFIXES = (5, 6, 8)  # lengths of the word beginnings that are candidates besides whole words
 TOXIC_SCORE = 0.7
 MOST_WORDS = 1_000_000  # distinct words whose savings a worker remembers
+WINDOW_BYTES = 64
 _SAVINGS = (0.35, 0.5, 0.7)
 _TRIM = " \t\n!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -33,6 +34,8 @@ class Distance:
     A window is one word within a fixed frame of ordinary text that both
     dictionaries hold, so its length depends on the word alone, and each
     distinct word is compressed once. The saving is a share of the word's bytes.
+    Longer runs without white space, as in Chinese or Thai, have several windows
+    that overlap by half, and the greatest saving of these.
     """
 
     def __init__(self, toxic: list[str], ordinary: list[str]):
@@ -60,9 +63,13 @@ class Distance:
         return zstandard.ZstdCompressor(compression_params=options, dict_data=dictionary)
 
     def saving(self, word: str) -> float:
-        window = word.strip(_TRIM).encode()[:64]  # the longest words of any language are shorter
-        if len(window) < 4:
+        run = word.strip(_TRIM).encode()
+        if len(run) < 4:
             return 0.0
+        last = max(len(run) - WINDOW_BYTES, 0)
+        return max(self._window_saving(run[at:at + WINDOW_BYTES]) for at in (*range(0, last, WINDOW_BYTES // 2), last))
+
+    def _window_saving(self, window: bytes) -> float:
         framed = self.frame[:60] + b" " + window + b" " + self.frame[:60]
         return (len(self.ordinary.compress(framed)) - len(self.toxic.compress(framed))) / len(window)
 

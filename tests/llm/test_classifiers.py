@@ -44,3 +44,11 @@ def test_words_of_a_rare_language_stand_out(spark, monkeypatch):
         monkeypatch.setattr(toxicity_module, "DICTIONARY_SEGMENTS", most)
         toxic, ordinary = toxicity_module._dictionaries(sample)
         assert toxic == ["grumblefish", "zankapfel"] and "quiet" in ordinary
+
+
+def test_long_runs_are_scored_to_their_end():
+    # Words are made up for the test.
+    distance = toxicity_module.Distance(["grumblefish", "zankapfel"], [f"word{i}" for i in range(60)])
+    for before in range(0, 150, 7):
+        run = "天" * before + "grumblefish" + "地" * 40
+        assert distance.saving(run) > distance.saving("天" * before + "地" * 40) + 0.05
