@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,29 +14,54 @@ PASSES = 5
 SALTS = 256  # parts of a shard that rows are numbered in
 
 
-def propagated(groups: DataFrame, quota: int, passes: int = PASSES) -> DataFrame:
-    """``(link, start, shard)``: where the linked rows that began in shard ``start`` move.
+def propagated(groups: DataFrame, room: list[int], passes: int = PASSES) -> DataFrame:
+    """``(link, shard)``: where links move as a whole; those that no shard can hold any more are left out.
 
     ``groups`` has a row per link and starting shard with the number of rows
-    ``n``. In each pass, a link's rows are drawn to the shard that most of them
-    are in. If more rows want to enter a shard than ``quota`` leaves room for, a
-    random part of them, in that proportion, moves now and the others stay.
+    ``n`` there and ``members`` in all; ``room`` is the number of rows that each
+    shard can take. A link is first drawn to the shard that most of its rows
+    began in. If more rows want to enter a shard than it has room for, larger
+    links go first, and of similar ones a random part. The others are drawn to
+    shards that can still hold them, in proportion to their room.
     """
-    placed = groups.withColumn("shard", F.col("start"))
+    room = list(room)
+    most = F.max_by("start", F.struct("n", F.xxhash64("link", "start")))
+    waiting = groups.groupBy("link").agg(F.first("members").alias("members"), most.alias("goal"))
+    placed = None
     for turn in range(passes):
-        loads = placed.groupBy("shard").agg(F.sum("n").alias("load"))
-        there = placed.groupBy("link", "shard").agg(F.sum("n").alias("n"))
-        goal = there.groupBy("link").agg(F.max_by("shard", F.struct("n", -F.col("shard"))).alias("goal"))
-        drawn = placed.join(goal, "link")
-        wanted = drawn.where("goal <> shard").groupBy("goal").agg(F.sum("n").alias("wanted"))
-        room = wanted.join(loads.withColumnRenamed("shard", "goal"), "goal", "left").select(
-            "goal", ((F.lit(quota) - F.coalesce("load", F.lit(0))) / F.col("wanted")).alias("chance")
-        )
-        drawn = drawn.join(F.broadcast(room), "goal", "left")  # a row per shard
-        dice = F.pmod(F.xxhash64("link", "start", F.lit(turn)), F.lit(1_000_000)) / 1_000_000
-        shard = F.when(dice < F.col("chance"), F.col("goal")).otherwise(F.col("shard"))
-        placed = saved(drawn.select("link", "start", "n", shard.alias("shard")), "placed-links")
-    return placed.select("link", "start", "shard")
+        if turn:
+            waiting = waiting.select("link", "members", _drawn(room, turn).alias("goal"))
+        kind = F.length(F.bin("members"))  # links of a kind differ in size by less than two times
+        dice = F.pmod(F.xxhash64("link", F.lit(-turn - 1)), F.lit(SALTS)).cast("int")
+        waiting = saved(waiting.withColumns({"kind": kind, "dice": dice}), "waiting-links")
+        wanted = waiting.where("goal is not null").groupBy("goal", "kind", "dice").agg(F.sum("members").alias("n"))
+        wanted = sorted(wanted.collect(), key=lambda r: (r.goal, -r.kind, r.dice))  # bounded by shards, kinds and SALTS
+        kinds = max((r.kind for r in wanted), default=0) + 1
+        entering = [SALTS] * (len(room) * kinds)  # the first value of the dice that has to wait
+        for r in wanted:
+            at = r.goal * kinds + r.kind
+            if r.dice < entering[at] and r.n <= room[r.goal]:
+                room[r.goal] -= r.n
+            else:
+                entering[at] = min(entering[at], r.dice)
+        enters = F.col("goal").isNotNull() & (F.col("dice") < _of(entering, F.col("goal") * kinds + F.col("kind")))
+        entered = waiting.where(enters).select("link", F.col("goal").alias("shard"))
+        placed = entered if placed is None else placed.unionByName(entered)
+        waiting = waiting.where(~F.coalesce(enters, F.lit(False)))
+        if waiting.isEmpty():
+            break
+    return placed
+
+
+def _drawn(room: list[int], turn: int):
+    """A random shard among those that can hold the whole link, in proportion to their room."""
+    draws = [F.lit(None).cast("struct<wait:double,shard:int>")]
+    for shard, free in enumerate(room):
+        if free > 1:
+            chance = (F.pmod(F.xxhash64("link", F.lit(turn), F.lit(shard)), F.lit(1 << 40)) + 1) / float(1 << 40)
+            wait = F.struct((-F.log(chance) / free).alias("wait"), F.lit(shard).alias("shard"))
+            draws.append(F.when(F.col("members") <= free, wait))
+    return F.array_min(F.array(*draws))["shard"]
 
 
 def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -42,9 +69,10 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     Rows with equal texts are linked. They start in the shard that the hash of
     their id and row gives and move together by label propagation; rows without
-    a link fill what is left. Where a shard still has too many rows, the last
-    ones, unlinked first, fill the free slots of others. A link with more rows
-    than a shard holds is spread over several. Null texts are not linked.
+    a link fill what is left. A link with more rows than a shard holds takes as
+    many shards as it needs, before the others move. Where a shard still has too
+    many rows, the last ones, unlinked first, fill the free slots of others;
+    rows of a link that moved as a whole stay. Null texts are not linked.
     Slots are numbered from 0 in each shard without gaps. Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
@@ -60,9 +88,20 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     groups = rows.where("link is not null").groupBy("link", "start").agg(F.count("*").alias("n"))
     members = groups.groupBy("link").agg(F.sum("n").alias("members")).where("members > 1")
     groups = saved(groups.join(members, "link"), "links")
-    placed = propagated(groups.select("link", "start", "n"), -(-total // shards))
-    placed = placed.join(groups.select("link", "start", "members"), ["link", "start"])
-
+    quota = [total // shards + (s < total % shards) for s in range(shards)]
+    most = max(quota)
+    large = groups.where(F.col("members") > most).select("link", "members").distinct()
+    large = sorted((r.link, r.members) for r in large.collect())  # fewer than there are shards
+    # Large links lie end to end over the first shards.
+    ends = list(accumulate((n for _, n in large), initial=0))
+    room = [max(0, quota[s] - min(most, max(0, ends[-1] - s * most))) for s in range(shards)]
+    placed = propagated(groups.where(F.col("members") <= most), room)
+    placed = groups.select("link", "start", "members").join(placed, "link", "left")
+
+    dice = F.pmod(F.xxhash64("row", F.lit(1)), F.lit(1 << 20)) / float(1 << 20)
+    spread = F.lit(None).cast("int")
+    for (link, n), begin in zip(large, ends):
+        spread = F.when(F.col("link") == link, F.floor((dice * n + begin) / most).cast("int")).otherwise(spread)
     # A large link is numbered in all parts of its shard, a small one in one part.
     by_row = F.coalesce(F.col("members") * shards * SALTS > total, F.lit(True))
     rows = rows.join(placed, ["link", "start"], "left").select(
@@ -70,21 +109,21 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         "size",
         "text_crc32",
         "row",
-        F.coalesce("shard", "start").alias("shard"),
-        F.col("members").isNull().cast("int").alias("single"),
+        F.coalesce("shard", spread, "start").alias("shard"),
+        # Whole links, then rows of split ones, then rows without a link.
+        F.when(F.col("members").isNull(), 2).when(F.col("shard").isNull(), 1).otherwise(0).alias("order"),
         F.pmod(F.when(by_row, F.xxhash64("row")).otherwise(F.xxhash64("link")), F.lit(SALTS)).alias("salt"),
     )
     rows = saved(rows, "placed-rows")
-    part = ["shard", "single", "salt"]
-    before = Window.partitionBy("shard").orderBy("single", "salt").rowsBetween(Window.unboundedPreceding, -1)
-    counts = rows.groupBy(part).agg(F.count("*").alias("n"))  # at most shards * 2 * SALTS rows
+    part = ["shard", "order", "salt"]
+    before = Window.partitionBy("shard").orderBy("order", "salt").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(part).agg(F.count("*").alias("n"))  # at most shards * 3 * SALTS rows
     offsets = counts.select(*part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     number = F.row_number().over(Window.partitionBy(part).orderBy("row")) - 1
     rows = rows.withColumn("number", number).join(F.broadcast(offsets), part)
     rows = rows.withColumn("place", F.col("offset") + F.col("number"))
 
     held = {r.shard: r.n for r in counts.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    quota = [total // shards + (s < total % shards) for s in range(shards)]
     spare, free, moved, gaps = [], [], 0, 0
     for s in range(shards):
         spare.append(moved - quota[s])  # turns a place past the quota into a number among all rows that move

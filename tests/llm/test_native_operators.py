@@ -61,3 +61,18 @@ def test_shards_are_even_and_keep_copies(spark):
     copies = [len(split[zlib.crc32(f"copy {i}".encode())]) for i in range(150)]
     assert sum(n > 1 for n in copies) < 30
     assert balanced_shards(docs.limit(0)).count() == 0 and balanced_shards(docs.limit(3)).count() == 3
+
+
+def test_copies_stay_together_when_shards_are_full(spark):
+    hot = ["hot"] * 1600 + [f"copy {i // 2}" for i in range(2400)] + [f"own {i}" for i in range(800)]
+    pairs = [f"copy {i // 2}" for i in range(3840)] + [f"own {i}" for i in range(960)]
+    middle = ["hot"] * 3000 + [f"middle {i // 200}" for i in range(800)] + [f"own {i}" for i in range(1000)]
+    for texts in (hot, pairs, middle):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        split, sizes = defaultdict(set), Counter()
+        for r in balanced_shards(docs.repartition(3)).collect():
+            split[r.text_crc32].add(r.shard)
+            sizes[r.shard] += 1
+        assert set(sizes.values()) == {300}
+        groups = {t for t, n in Counter(texts).items() if 1 < n <= 300}
+        assert sum(len(split[zlib.crc32(t.encode())]) > 1 for t in groups) == 0
