@@ -26,7 +26,7 @@ PIECES = pa.schema(
         ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary()),
         ("partition", pa.int64()),
     ]
-)  # fmt: off
+)
 PIECES_SQL = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
     "ids binary, partition long"
@@ -80,7 +80,7 @@ class Packer:
             self.done.append(
                 (doc_id, start, len(ids), zlib.crc32(data), doc_tokens, self.next_id, offset,
                  data if keep_ids else None, self.partition)
-            )  # fmt: off
+            )
             offset += len(ids)
         self.next_id += 1
 

@@ -26,11 +26,11 @@ RATE = 0.1
 FEATURES = (
     "words", "word_bytes", "upper_share", "digit_share", "punctuation_share", "exclamation_share", "symbol_share",
     "bar_share", "words_a_line", "distinct_words", "distinct_windows", "sentence_words",
-)  # fmt: off
+)
 _CLASSES = {
     "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digit": b"0123456789", "punctuation": b".,;:!?'\"()-",
     "exclamation": b"!", "symbol": b"#$%&*+<=>@^_~", "bar": b"|", "line": b"\n", "sentence": b".?!",
-}  # fmt: off
+}
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -58,7 +58,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
                     n, size / some, *shares, n / (counts["line"] + 1), distinct[:, 0] / some,
                     distinct[:, 1] / np.maximum(n - 2, 1), n / (counts["sentence"] + 1),
                 ]
-            )  # fmt: off
+            )
         )
     return np.concatenate(parts) if parts else np.empty((0, len(FEATURES)))
 

@@ -57,7 +57,7 @@ class Distance:
         options = zstandard.ZstdCompressionParameters(
             window_log=13, hash_log=10, chain_log=10, search_log=6, min_match=4, strategy=zstandard.STRATEGY_GREEDY,
             write_checksum=0, write_content_size=0, write_dict_id=0,
-        )  # fmt: off
+        )
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(compression_params=options)
         return zstandard.ZstdCompressor(compression_params=options, dict_data=dictionary)
