@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 from epiflow.llm.words import slices
 
 MOST_WORDS = 1_000_000  # distinct words whose ids a worker remembers
+JOINED_WORDS = 200
 _MARK = "\x1f"
 # White space around a space, or a mark: words of such texts can't be cut apart safely.
 _UNSAFE = r"(?:\s|\p{Z}|\p{C}) (?:\s|\p{Z}|\p{C}|$)|" + _MARK
@@ -43,8 +45,12 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(content.decode())
+        self.tokenizer, self.joined = (Tokenizer.from_str(content.decode()) for _ in range(2))
         self.tokenizer.encode_special_tokens = True
+        # A special token cuts a text before anything else does, so words on both its sides are encoded alone.
+        special = [(i, t.content) for i, t in self.joined.get_added_tokens_decoder().items() if t.special]
+        self.between = special[0] if special else None
+        self.special = re.compile("|".join(re.escape(text) for _, text in special))
         self._forget()
 
     def _forget(self) -> None:
@@ -53,9 +59,19 @@ class WordEncoder:
         self.lengths = np.empty(0, np.int64)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        flat = np.fromiter((i for one in ids for i in one), np.uint32, sum(map(len, ids)))
-        return flat, np.fromiter(map(len, ids), np.int64, len(ids))
+        """All ids, and how many each text has."""
+        ids = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([*ids, np.empty(0, np.uint32)]), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode``, with JOINED_WORDS words in each call, which costs less than a call for each."""
+        if not self.between or self.special.search("\n".join(words)):
+            return self._encode(words)
+        mark, text = self.between
+        joined = [text.join(words[i:i + JOINED_WORDS]) + text for i in range(0, len(words), JOINED_WORDS)]
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.joined.encode_batch_fast(joined, add_special_tokens=False)])
+        ends = np.flatnonzero(ids == mark)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
     def _known(self, words: pa.Array) -> np.ndarray:
         """Index of each word among those known; learns new ones."""
@@ -65,7 +81,7 @@ class WordEncoder:
         if at.null_count:
             new = words.filter(at.is_null())
             for i in range(0, len(new), 20_000):
-                ids, lengths = self._encode(new.slice(i, 20_000).to_pylist())
+                ids, lengths = self._encode_words(new.slice(i, 20_000).to_pylist())
                 self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
             self.words = pa.concat_arrays([self.words, new])
             at = pc.index_in(words, value_set=self.words)

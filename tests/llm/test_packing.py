@@ -17,7 +17,7 @@ ODD_TEXTS = [
     "", None, " ", "  ", "a", " a", "a ", "a  b", "a \nb", "a\n b", "a\n  b \t c", "it's we'll 'x", "É é x   y",
     "é ́x", "<|endoftext|> <|startoftext|>x", "日本語 テキスト 😀 👩‍👩‍👧", "x\x1fy z", "1234 5 6,7.8", "a\r\n\r\n b", "ΣΑΣ Σ İ ß ŉ",
     "\x00 a \x07 b",
-]
+]
 
 
 def texts():
@@ -31,9 +31,11 @@ def test_encoding_matches_whole_texts(name):
     content = tokenizer_file(name)
     whole = Tokenizer.from_str(content.decode())
     whole.encode_special_tokens = True
-    ids, offsets = WordEncoder(content).encode(pa.array(texts(), pa.string()))
-    for i, text in enumerate(texts()):
-        assert ids[offsets[i]:offsets[i + 1]].tolist() == whole.encode(text or "", add_special_tokens=False).ids, text
+    plain = [t for t in texts() if "<|" not in (t or "")]  # whose words are encoded many at a time
+    for some in (texts(), plain):
+        ids, offsets = WordEncoder(content).encode(pa.array(some, pa.string()))
+        for i, text in enumerate(some):
+            assert ids[offsets[i]:offsets[i + 1]].tolist() == whole.encode(text or "", add_special_tokens=False).ids, text
 
 
 def test_every_token_lies_in_one_piece(spark):
