@@ -89,7 +89,18 @@ class Shard:
                 a = b
 
 
-def _write(content: bytes, end_id: int, width: int, folder: str):
+def _located(folder: str) -> str:
+    return folder if "://" in folder else "file://" + folder.removeprefix("file:")
+
+
+def _width(tokenizer: bytes, end_id: int) -> int:
+    """Bytes that an id takes."""
+    from tokenizers import Tokenizer
+
+    return 2 if max(Tokenizer.from_str(tokenizer.decode()).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+
+
+def _write(content: bytes, end_id: int, width: int, folder: str, indexed: bool = True):
     def write(batches):
         number = TaskContext.get().partitionId()
         path = f"{folder}/{number:06d}-{uuid.uuid4().hex[:8]}"  # a repeated task writes another file
@@ -104,14 +115,30 @@ def _write(content: bytes, end_id: int, width: int, folder: str):
         if not keys:
             return
         keys, offsets = np.concatenate(keys), np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
-        with store.open_output_stream(name + ".index") as file:
-            file.write(_index(keys, offsets))
+        if indexed:
+            with store.open_output_stream(name + ".index") as file:
+                file.write(_index(keys, offsets))
         row = {"shard": number, "path": path, "least": keys.min(), "most": keys.max(), "tokens": offsets[-1], "width": width}
         yield pa.RecordBatch.from_pylist([row])
 
     return write
 
 
+_SHARD = "shard long, path string, least long, most long, tokens long, width long"
+
+
+def write_flat_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int = END_ID) -> DataFrame:
+    """Encode all texts into flat files without an index, in the order in which they are read; returns ``(file, length, width)``.
+
+    ``end_id`` follows each document; null texts are empty. The list names only
+    files of tasks that counted, with their size and that of an id in bytes.
+    """
+    ship_package(docs.sparkSession)
+    write = _write(tokenizer, end_id, _width(tokenizer, end_id), _located(folder), indexed=False)
+    files = saved(docs.select("doc_id", "text").mapInArrow(write, _SHARD), "flat-files")
+    return files.select(F.concat("path", F.lit(".ids")).alias("file"), (F.col("tokens") * F.col("width")).alias("length"), "width")
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int = END_ID) -> DataFrame:
     """Encode all texts into shards under ``folder``, in ascending ``doc_id`` order; returns the list of shards.
 
@@ -122,17 +149,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
     tokens and ``start``, the tokens of all shards before it.
     """
     ship_package(docs.sparkSession)
-    from tokenizers import Tokenizer
-
-    width = 2 if max(Tokenizer.from_str(tokenizer.decode()).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
     ordered = docs.select("doc_id", F.xxhash64("text").alias("h"), "text").repartitionByRange("doc_id", "h")
     ordered = ordered.sortWithinPartitions("doc_id", "h").select("doc_id", "text")
-    if "://" not in folder:
-        folder = "file://" + folder.removeprefix("file:")
-    shards = ordered.mapInArrow(
-        _write(tokenizer, end_id, width, folder), "shard long, path string, least long, most long, tokens long, width long"
-    )
-    shards = saved(shards, "token-shards")
+    shards = saved(ordered.mapInArrow(_write(tokenizer, end_id, _width(tokenizer, end_id), _located(folder)), _SHARD), "token-shards")
     # One task sees this list, which has a row per shard, not per document.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     before = F.sum("tokens").over(earlier)
@@ -140,14 +159,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
 
 
 def _read(shards: list):
+    least, most = (np.array([s[name] for s in shards], np.int64) for name in ("least", "most"))
+
     def read(batches):
         opened = None, None
         for batch in batches:
             keys, out = _keys(batch.column(0)), []
-            for shard in shards:
-                here = keys[(keys >= shard.least) & (keys <= shard.most)]
-                if not len(here):
-                    continue
+            # Shards are in ascending order of their keys, and a key that was repeated may lie in several.
+            first, last = np.searchsorted(most, keys, "left"), np.searchsorted(least, keys, "right")
+            spread = np.maximum(0, last - first)
+            keys, at = np.repeat(keys, spread), np.repeat(first - np.cumsum(spread) + spread, spread) + np.arange(spread.sum())
+            for number in np.unique(at).tolist():
+                here, shard = keys[at == number], shards[number]
                 if opened[0] != shard.path:
                     opened = shard.path, Shard(shard.path, shard.width)
                 first, count = opened[1].find(here)
@@ -166,8 +189,9 @@ def _read(shards: list):
 def read_token_files(shards: DataFrame, keys: DataFrame) -> DataFrame:
     """``(doc_id, start, n_tokens, ids_crc32)`` of every document stored under the ids in ``keys``.
 
-    The list of shards goes to every task; it has a row per shard. Keys are
-    range-partitioned, so a task opens few shards.
+    The list of shards goes to every task; it has a row per shard, in which a
+    key's shard is found by binary search. Keys are range-partitioned, so a task
+    opens few shards.
     """
     ship_package(keys.sparkSession)
     wanted = keys.select("doc_id").distinct().repartitionByRange("doc_id").sortWithinPartitions("doc_id")
