@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import secrets
+import unicodedata
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,8 +32,9 @@ _KINDS = {
     "f": rf"(?:{'|'.join(_TITLES['f'])})\.? {_NAME}(?: {_NAME})?",
 }
 _FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _KINDS.items()))
+_OTHER_DIGIT = re.compile(r"(?![0-9])\d")
 # Without one of these a text has nothing to find; Arrow looks for them quickly.
-_HINT = r"\d{3}|@|\d\.\d|[0-9A-Fa-f]{32}|[A-Z]{2}\d{2} ?[A-Z0-9]{4}|" + "|".join(t for titles in _TITLES.values() for t in titles)
+_HINT = r"\p{Nd}{3}|@|\p{Nd}\.\p{Nd}|[0-9A-Fa-f]{32}|[A-Z]{2}\p{Nd}{2} ?[A-Z0-9]{4}|" + "|".join(t for titles in _TITLES.values() for t in titles)
 
 # Names that stand in for others, by script, for each gender and as surnames.
 _NAMES = {
@@ -58,6 +60,16 @@ def _script(name: str) -> str:
     return "cyrillic" if "Ѐ" <= name[-1] <= "ӿ" else "greek" if "Ͱ" <= name[-1] <= "Ͽ" else "latin"
 
 
+def _plain_digits(text: str) -> str:
+    """Digits of any script as 0 to 9."""
+    return text if text.isascii() else _OTHER_DIGIT.sub(lambda m: str(unicodedata.digit(m[0])), text)
+
+
+def _in_script_of(new: str, old: str) -> str:
+    """The digit ``new`` in the script of the digit ``old``; other characters as they are."""
+    return chr(ord(old) - unicodedata.digit(old) + int(new)) if old.isdecimal() and new.isdecimal() else new
+
+
 def _parts(kind: str, found: str) -> list[tuple[str, str, int]]:
     """The entities in a match: kind, normal form and place. Titles stay; the same name or number has one form."""
     if kind in _TITLES:
@@ -78,7 +90,7 @@ def _parts(kind: str, found: str) -> list[tuple[str, str, int]]:
 def entities(text: str) -> list[tuple[str, str, int, int]]:
     """``(kind, normal form, start, end)`` of all personal data in a text, in order."""
     out = []
-    for match in _FIND.finditer(text):
+    for match in _FIND.finditer(_plain_digits(text)):
         parts = _parts(match.lastgroup, match[0])
         for i, (kind, form, at) in enumerate(parts):
             end = parts[i + 1][2] - 1 if i + 1 < len(parts) else len(match[0])
@@ -86,19 +98,32 @@ def entities(text: str) -> list[tuple[str, str, int, int]]:
     return out
 
 
-def _permuted(text: str, seed: bytes, hexadecimal: bool) -> str:
-    """A keyed permutation of all texts of the same shape: letters stay letters, digits digits, the rest as it is."""
-    sets = ("0123456789abcdef",) if hexadecimal else ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-    alphabets = [next((s for s in sets if c in s), "") for c in text]
-    places = [i for i, s in enumerate(alphabets) if s]
-    values = [alphabets[i].index(text[i]) for i in places]
-    half = len(places) // 2
-    for turn in range(8):  # a Feistel network: one half shifts the other
+def _turns(values: list[int], sizes: list[int], seed: bytes, back: bool) -> None:
+    """A Feistel network over digits of mixed sizes, or its inverse: in each turn, one half shifts the other."""
+    half = len(values) // 2
+    for turn in reversed(range(8)) if back else range(8):
         own, other = (slice(half), slice(half, None)) if turn % 2 else (slice(half, None), slice(half))
         shift = hashlib.shake_256(seed + bytes([turn]) + bytes(values[other])).digest(2 * len(values[own]))
         for k, i in enumerate(range(*own.indices(len(values)))):
             step = int.from_bytes(shift[2 * k:2 * k + 2], "big")
-            values[i] = (values[i] + step) % len(alphabets[places[i]])
+            values[i] = (values[i] + (-step if back else step)) % sizes[i]
+
+
+def _permuted(text: str, seed: bytes, hexadecimal: bool) -> str:
+    """A keyed permutation of all texts of the same shape: letters stay letters, digits digits, the rest as it is.
+
+    No text stays the same: between the network and its inverse lies a step to the next value.
+    """
+    sets = ("0123456789abcdef",) if hexadecimal else ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    alphabets = [next((s for s in sets if c in s), "") for c in text]
+    places = [i for i, s in enumerate(alphabets) if s]
+    values, sizes = [alphabets[i].index(text[i]) for i in places], [len(alphabets[i]) for i in places]
+    _turns(values, sizes, seed, back=False)
+    for k in range(len(values)):
+        values[k] = (values[k] + 1) % sizes[k]
+        if values[k]:
+            break
+    _turns(values, sizes, seed, back=True)
     out = list(text)
     for i, value in zip(places, values):
         out[i] = alphabets[i][value]
@@ -110,8 +135,12 @@ def _luhn(digits: str) -> int:
     return -sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
-def surrogate(key: bytes, kind: str, form: str, attempt: int) -> str:
-    """The ``attempt``-th proposal for an entity, in normal form. Within an attempt, numbers and addresses never collide."""
+def surrogate(key: bytes, kind: str, form: str, attempt: int = 0) -> str:
+    """An entity's surrogate in normal form.
+
+    Numbers and addresses have one that no other entity has. Names may collide;
+    each further ``attempt`` joins one more name.
+    """
     seed = key + f"{kind}:{attempt}:".encode()
     if kind in ("m", "f", "surname"):
         pool = _NAMES[_script(form)][kind].split()
@@ -136,10 +165,11 @@ def rendered(kind: str, form: str, original: str) -> str:
     if kind in ("m", "f", "surname"):
         return form.upper() if original.isupper() else form.title()
     if kind == "ip":
-        return ".".join(str(int(form[i:i + 2], 16)) for i in range(0, 8, 2))
+        octets = ".".join(str(int(form[i:i + 2], 16)) for i in range(0, 8, 2))
+        return "".join(_in_script_of(c, original[0]) for c in octets)
     chars = iter(form)
     if kind in ("phone", "number", "iban"):
-        return "".join(next(chars) if c.isalnum() else c for c in original)
+        return "".join(_in_script_of(next(chars), c) if c.isalnum() else c for c in original)
     return "".join(new.upper() if old.isupper() else new for new, old in zip(form, original))
 
 
@@ -186,11 +216,14 @@ def _replaced(place: int):
 
 
 def assigned(found: DataFrame, key: bytes) -> DataFrame:
-    """``(kind, form, surrogate)`` for distinct entities, each with a surrogate of its own.
-
-    A proposal counts if no other entity has it and if it is not itself found
-    in the documents; the others try again. Few do, but for names, of which
-    later attempts join several.
+    """``(kind, form, surrogate)`` for distinct entities, each with a surrogate of its own, and never itself.
+
+    The surrogates of numbers and addresses are a permutation of all values of
+    the same shape, so they are distinct however many of these occur. Names
+    draw from a list: of those that draw the same one, the first keeps it and
+    the others draw again, with one more name each time. Proposals of different
+    length never meet, so every pass settles at least one name, and the passes
+    grow with the logarithm of the number of names.
     """
 
     def propose(attempt: int):
@@ -201,14 +234,13 @@ def assigned(found: DataFrame, key: bytes) -> DataFrame:
 
         return run
 
-    waiting, done, attempt = found, None, 0
-    taken = found.select("kind", F.col("form").alias("surrogate"))
-    while done is None or not waiting.isEmpty():
-        proposed = waiting.mapInArrow(propose(attempt), "kind string, form string, surrogate string")
-        free = proposed.join(taken, ["kind", "surrogate"], "left_anti")
-        free = saved(free.groupBy("kind", "surrogate").agg(F.min("form").alias("form")), "surrogates")
-        done = free if done is None else done.unionByName(free)
-        taken = taken.unionByName(free.select("kind", "surrogate"))
+    schema, attempt = "kind string, form string, surrogate string", 0
+    named = F.col("kind").isin(*_TITLES, "surname")
+    done, waiting = found.where(~named).mapInArrow(propose(0), schema), found.where(named)
+    while not waiting.isEmpty():
+        proposed = waiting.mapInArrow(propose(attempt), schema).where("surrogate <> form")
+        free = saved(proposed.groupBy("kind", "surrogate").agg(F.min("form").alias("form")), "surrogates")
+        done = done.unionByName(free)
         waiting = saved(waiting.join(free, ["kind", "form"], "left_anti"), "waiting-entities")
         attempt += 1
     return done
@@ -220,7 +252,8 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     Found are e-mail, IP and bank addresses, phone and long numbers, hexadecimal
     secrets, and names after a title. With the same ``key``, an entity has the
     same surrogate in every document and spelling, and different entities have
-    different ones. Null and empty texts stay as they are.
+    different ones. Digits of any script are found, and stay in their script.
+    Null and empty texts stay as they are.
     """
     ship_package(docs.sparkSession)
     place = docs.columns.index("text")

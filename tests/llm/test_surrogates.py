@@ -14,7 +14,7 @@ ROWS = [
     (3, "Herr Karl Meier and Frau Meier met Mrs Anna Smith; господин Петров came"),
     (4, 'token = "24be64439e3e49cf46b2d7c90f3602a3d0b907ff" version 4.0. of 2024'),
     (5, "nothing private here, 12 of 100"), (6, ""), (7, None), (7, None), (1, "phone 743-555-3824!"),
-]
+]
 
 
 def test_documents(spark):
@@ -50,7 +50,27 @@ def test_entities_without_three_digits_in_a_row(spark):
 
 def test_permutation_is_one_to_one():
     for kind in ("number", "phone"):
-        assert len({surrogate(b"k", kind, f"{i:07}", 0) for i in range(5000)}) == 5000
+        assert len({surrogate(b"k", kind, f"{i:07}") for i in range(5000)}) == 5000
+    addresses = [f"{a}@{b}.com" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"]
+    others = [surrogate(b"k", "email", a) for a in addresses]  # every value of the shape occurs
+    assert sorted(others) == addresses and all(a != b for a, b in zip(addresses, others))
+
+
+def test_digits_of_other_scripts(spark):
+    # Made-up numbers; the first two texts hold the same phone number.
+    rows = ["call +1 (743) 555-3824", "call +١ (٧٤٣) ٥٥٥-٣٨٢٤", "in 2024, order ١٢٣٤٥٦٧٨", "at १९२.१६८.१.१०.", "MT८४ MALT 01AB 2CD3 EF45", "٤١١١111111111111"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = [r.text for r in with_surrogates(docs, b"key").orderBy("doc_id").collect()]
+    assert got[1].translate({ord("٠") + i: str(i) for i in range(10)}) == got[0] != rows[0]
+    assert re.fullmatch("in 2024, order [٠-٩]{8}", got[2]) and re.fullmatch(r"at (?:[०-९]{1,3}\.){4}", got[3])
+    assert re.fullmatch("[٠-٩]{4}[0-9]{12}", got[5]) and all(a != b for a, b in zip(got, rows))
+
+
+def test_very_long_text(spark):
+    text = "some words " * 200_000 + "then 743-555-3824"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    got = with_surrogates(docs, b"key").first().text
+    assert got[:-12] == text[:-12] and got != text
 
 
 def test_many_names_stay_distinct(spark):
