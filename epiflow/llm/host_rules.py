@@ -14,7 +14,6 @@ MOST_DUPLICATE_LINES_PERCENT = 30
 MOST_HOST_FAILURES = 0.5  # share of failing documents, after shrinking, at which a host's other documents go too
 
 _SEPARATOR = r"[\x20\x09-\x0D]+"
-_PLACE_BITS = 24
 
 
 def _let(value: Column, use) -> Column:
@@ -25,39 +24,27 @@ def _let(value: Column, use) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words in three-word windows that occur twice or more in the text, first occurrences included.
 
-    Window hashes are sorted with their places in the low bits, so equal windows
-    become neighbours; neighbours are then compared word by word.
+    Windows are sorted by their words, so that equal ones become neighbours.
     """
-    low = (1 << _PLACE_BITS) - 1
 
-    def packed(w: Column) -> Column:
-        def entry(word: Column, i: Column) -> Column:
-            window = F.xxhash64(word, F.get(w, i + 1), F.get(w, i + 2))
-            return window.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long"))
+    def windows(w: Column) -> Column:
+        def window(word: Column, i: Column) -> Column:
+            return F.struct(word.alias("a"), F.get(w, i + 1).alias("b"), F.get(w, i + 2).alias("c"), i.alias("place"))
 
-        return F.sort_array(F.transform(F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))), entry))
+        return F.sort_array(F.transform(F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))), window))
 
-    def place(entry: Column) -> Column:
-        return entry.bitwiseAND(F.lit(low)).cast("int")
+    def same(x: Column, y: Column) -> Column:
+        return F.coalesce((x["a"] == y["a"]) & (x["b"] == y["b"]) & (x["c"] == y["c"]), F.lit(False))
 
-    def same(w: Column, a: Column, b: Column) -> Column:
-        equal = F.shiftright(a, _PLACE_BITS) == F.shiftright(b, _PLACE_BITS)
-        for i in range(3):
-            equal = equal & (F.get(w, place(a) + i) == F.get(w, place(b) + i))
-        return F.coalesce(equal, F.lit(False))
+    def repeated(found: Column) -> Column:
+        twice = F.filter(found, lambda x, i: same(x, F.get(found, i - 1)) | same(x, F.get(found, i + 1)))
+        return F.sort_array(F.transform(twice, lambda x: x["place"]))
 
     def covered(places: Column) -> Column:
         reach = F.transform(places, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(places, i + 1) - p, F.lit(3))))
         return F.aggregate(reach, F.lit(0), lambda total, n: total + n)
 
-    def count(w: Column) -> Column:
-        def repeated(e: Column) -> Column:
-            twice = F.filter(e, lambda x, i: same(w, x, F.get(e, i - 1)) | same(w, x, F.get(e, i + 1)))
-            return F.sort_array(F.transform(twice, place))
-
-        return _let(_let(packed(w), repeated), covered)
-
-    return _let(words, count)
+    return _let(_let(_let(words, windows), repeated), covered)
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -86,15 +73,23 @@ def text_counts(docs: DataFrame) -> DataFrame:
 def host_verdicts(judged: DataFrame) -> DataFrame:
     """``(source, failure_rate)``: each host's share of failed documents, shrunk towards that of all hosts.
 
-    The beta prior has the mean and variance of the rates of all hosts (the
-    method of moments), so a host with few documents is judged mostly by what is
-    usual. With one host, or equal rates, the prior counts as one document.
+    The beta prior has the mean and variance of the hosts' true rates (the
+    method of moments): the variance of the rates seen, less what chance adds to
+    them, which is much for hosts with few documents. The prior counts as 1 to
+    1,000 documents, the more the less hosts differ, so a host with few
+    documents is judged mostly by what is usual.
     """
     hosts = judged.where("source is not null").groupBy("source")
     hosts = hosts.agg(F.count("*").alias("n"), F.sum(F.col("failed").cast("int")).alias("failures"))
     rate = F.col("failures") / F.col("n")
-    prior = hosts.agg(F.avg(rate).alias("mean"), F.coalesce(F.var_samp(rate), F.lit(0.0)).alias("variance"))
-    mean, spread = F.col("mean"), F.greatest("variance", F.lit(1e-9))
+    prior = hosts.agg(
+        F.avg(rate).alias("mean"),
+        F.coalesce(F.var_samp(rate), F.lit(0.0)).alias("variance"),
+        F.avg(1 / F.col("n")).alias("chance"),
+    )
+    mean = F.col("mean")
+    # Of n documents' rate, chance alone makes the variance mean * (1 - mean) / n.
+    spread = F.greatest(F.col("variance") - mean * (1 - mean) * F.col("chance"), F.lit(1e-9))
     weight = F.greatest(F.lit(1.0), F.least(F.lit(1000.0), mean * (1 - mean) / spread - 1))
     prior = prior.select("mean", weight.alias("weight"))
     shrunk = (F.col("failures") + F.col("mean") * F.col("weight")) / (F.col("n") + F.col("weight"))

@@ -7,7 +7,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
-from epiflow.llm.host_rules import host_rules
+from epiflow.llm.host_rules import host_rules, host_verdicts
 from epiflow.llm.sharding import balanced_shards
 
 
@@ -45,6 +45,15 @@ def test_counts_and_verdicts(spark):
     assert host_rules(docs.limit(0)).count() == 0
 
 
+def test_hosts_with_one_document_are_judged_by_what_is_usual(spark):
+    rows = [(f"host {i}", i % 5 == 0) for i in range(2000)]
+    hosts = host_verdicts(spark.createDataFrame(rows, "source string, failed boolean")).collect()
+    assert len(hosts) == 2000 and all(abs(h.failure_rate - 0.2) < 0.02 for h in hosts)
+    mixed = [(f"bad {i % 20}", True) for i in range(400)] + [(f"good {i % 80}", False) for i in range(1600)]
+    rates = {h.source: h.failure_rate for h in host_verdicts(spark.createDataFrame(mixed, "source string, failed boolean")).collect()}
+    assert min(rates[f"bad {i}"] for i in range(20)) > 0.9 and max(rates[f"good {i}"] for i in range(80)) < 0.1
+
+
 def test_shards_are_even_and_keep_copies(spark):
     texts = ["hot"] * 700 + [f"copy {i // 4}" for i in range(600)] + [f"own {i}" for i in range(701)] + [None, None, "", ""]
     docs = spark.createDataFrame([(i % 1900, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, shard int")
