@@ -23,7 +23,7 @@ def test_integers_do_not_end_in_a_line_end(spark):
     "end, parsed",
     [("", True), (" \n", True), (" trailing", False), ("]", False), ("}", False), ("{}", False), (",{}", False),
      ("],[{}", False), ('},{"v":{}', False), (',"x":1', False)],
-)
+)
 def test_a_message_is_one_whole_object(spark, end, parsed):
     value = ('{"Diagnostico": 1, "CEP": 11001}' + end).encode()
     row = ("secretary", 0, 1, b"k", value, dt.datetime(2026, 1, 5), 0)
