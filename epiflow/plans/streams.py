@@ -22,11 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.operators import stats, surveillance
-from epiflow.operators.publish import read_latest
+from epiflow.operators.publish import new_version, publish_version, read_latest, versioned
+from epiflow.sources import messages as msg
 from epiflow.streaming import aggregates as agg
 from epiflow.streaming.dedupe import drop_redeliveries
-from epiflow.streaming.ingest import INGESTED_COLUMNS, QUARANTINE_COLUMNS, ingest_messages, read_message_files
-from epiflow.streaming.runner import observed_rows, read_metrics, record_late_rows, run_available
+from epiflow.streaming.ingest import (
+    INGESTED_COLUMNS,
+    QUARANTINE_COLUMNS,
+    file_stream,
+    ingest_messages,
+    read_message_files,
+)
+from epiflow.streaming.runner import run_available
 from epiflow.workspace import folder_key, job_folder
 
 MESSAGE_FILES = "feed_messages*.parquet"
@@ -38,6 +45,7 @@ DEDUPED_COLUMNS = [
     "topic", "partition", "offset", "msg_key", "published_at", "report_date", "cep", "island", "admitted",
     "diagnosed", "vaccinated", "education", "population", "deaths",
 ]
+TOTALS_COLUMNS = ["report_date", "cep", "patients", "admitted", "records", "diagnosed"]
 REGRESSION_FEATURES = ("vaccinated", "education", "population_m")
 
 
@@ -69,7 +77,7 @@ def run_dedupe(spark: SparkSession, data_dir: str) -> str:
     """Run ingest, then the redelivery layer; returns the layers folder."""
     root = run_ingest(spark, data_dir)
     schema = spark.read.parquet(f"{root}/ingested").schema
-    stream = spark.readStream.schema(schema).parquet(f"{root}/ingested")
+    stream = file_stream(spark, schema).parquet(f"{root}/ingested")
     run_available(
         drop_redeliveries(stream, delay_days=DELAY_DAYS)
         .writeStream.format("parquet").option("path", f"{root}/deduped"),
@@ -80,7 +88,7 @@ def run_dedupe(spark: SparkSession, data_dir: str) -> str:
 
 def _deduped_stream(spark: SparkSession, root: str) -> DataFrame:
     schema = spark.read.parquet(f"{root}/deduped").schema
-    return spark.readStream.schema(schema).parquet(f"{root}/deduped")
+    return file_stream(spark, schema).parquet(f"{root}/deduped")
 
 
 def stream_ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,65 +109,130 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/deduped").select(*DEDUPED_COLUMNS)
 
 
-def _record_late(spark: SparkSession, out: str, query, versions: str, keys) -> int:
-    """Late rows of an aggregation job so far: rows seen by all its runs minus rows in its groups."""
-    try:
-        counted = read_latest(spark, versions, keys).agg(F.sum(agg.ROWS_COLUMN)).first()[0] or 0
-    except AnalysisException:
-        counted = 0
-    return record_late_rows(f"{out}/metrics.json", observed_rows(query, agg.INPUT_OBSERVATION), int(counted))
+PATIENT_TOPICS = ("hospital", "secretary")
+# Aggregation jobs that drop late rows: the topics they count, where they publish and under which keys.
+COUNTING_JOBS = {
+    "daily_totals": (PATIENT_TOPICS, "versions", ["report_date", "cep"]),
+    "weekly_totals": (PATIENT_TOPICS, "versions", ["week_start", "cep"]),
+    "merge": (PATIENT_TOPICS, "versions", ["report_date", "cep"]),
+    "island_merge": (msg.FEED_TOPICS, "versions", ["report_date", "island", "cep"]),
+    "moving_average": (("secretary",), "daily", ["report_date", "cep"]),
+    "alerts": (("who",), "daily", ["report_date", "island"]),
+    "provisional_alerts": (("who",), "daily", ["report_date", "island"]),
+}
+
 
+def _run_counting(spark: SparkSession, data_dir: str, job: str, count, sink=None):
+    """Run the redelivery layer, then ``job``, whose groups ``count`` makes from its topics' rows.
 
-def _daily(spark: SparkSession, data_dir: str, kind: str, name: str) -> tuple[str, int]:
+    ``sink(folder, schema)`` gives the handler that stores them, and is
+    returned; by default each micro-batch is published as a version, and the
+    latest groups are returned.
+    """
     root = run_dedupe(spark, data_dir)
-    out = f"{root}/{name}"
-    patients = _deduped_stream(spark, root).where(F.col("topic").isin("hospital", "secretary"))
-    daily = agg.counted_by_day(patients, ["cep"], agg.daily_measures(kind), DELAY)
-    query = run_available(
-        daily.writeStream.outputMode("update").foreachBatch(agg.versioned_sink(f"{out}/versions")),
-        f"{out}/checkpoint",
-    )
-    return out, _record_late(spark, out, query, f"{out}/versions", ["report_date", "cep"])
+    out = f"{root}/{job}"
+    topics, published, keys = COUNTING_JOBS[job]
+    counted = count(_deduped_stream(spark, root).where(F.col("topic").isin(*topics)))
+    handler = sink(out, counted.schema) if sink else agg.versioned_sink(f"{out}/{published}")
+    run_available(counted.writeStream.outputMode("update").foreachBatch(handler), f"{out}/checkpoint")
+    return handler if sink else read_latest(spark, f"{out}/{published}", keys, versioned(counted.schema))
+
+
+def _daily(spark: SparkSession, data_dir: str, job: str, kind: str, keys=("cep",)) -> DataFrame:
+    """The latest published groups of a daily job."""
+    measures = agg.daily_measures(kind)
+    return _run_counting(spark, data_dir, job, lambda rows: agg.counted_by_day(rows, keys, measures, DELAY))
 
 
 def late_row_count(spark: SparkSession, data_dir: str, job: str = "daily_totals") -> int:
-    """Rows the watermark has dropped as late so far in ``job`` (``daily_totals``, ``merge``,
-    ``moving_average`` or ``alerts``), summed over all runs."""
-    path = f"{_layers(spark, data_dir)}/{job}/metrics.json"
-    return int(read_metrics(path).get("late_rows", 0))
+    """Rows that the watermark has dropped as late so far in ``job``, one of COUNTING_JOBS.
+
+    These are the rows of the redelivery layer that no group of the job holds,
+    once the job has run to the end of that layer. Nothing is kept between runs,
+    so a run that failed and was repeated leaves the count right. Corrections
+    published from outside the stream don't lower it.
+    """
+    topics, published, keys = COUNTING_JOBS[job]
+    root = _layers(spark, data_dir)
+    seen = spark.read.parquet(f"{root}/deduped").where(F.col("topic").isin(*topics)).count()
+    groups = spark.read.parquet(f"{root}/{job}/{published}").where(F.col("version") < agg.FIRST_CORRECTION)
+    latest = groups.groupBy(*keys).agg(F.max_by(agg.ROWS_COLUMN, "version").alias("rows"))
+    return seen - (latest.agg(F.sum("rows")).first()[0] or 0)
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handler 4 on the stream: daily patients and diagnoses per region, days closed after 7 days."""
-    out, _ = _daily(spark, data_dir, "totals", "daily_totals")
-    return read_latest(spark, f"{out}/versions", ["report_date", "cep"]).select(
-        "report_date", "cep", "patients", "admitted", "records", "diagnosed"
+    return _daily(spark, data_dir, "daily_totals", "totals").select(*TOTALS_COLUMNS)
+
+
+def late_message_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring messages that came too late for ``stream_daily_totals`` into its published totals; return these.
+
+    Groups that lack rows are counted anew and published as a correction that
+    outranks the stream's own versions. Only closed days lack rows, and the
+    stream never updates a closed day again, so no correction hides a later
+    update. Without new late messages nothing is published.
+    """
+    published = _daily(spark, data_dir, "daily_totals", "totals")
+    root = _layers(spark, data_dir)
+    keys = COUNTING_JOBS["daily_totals"][2]
+    measures = [m.alias(name) for name, m in agg.daily_measures("totals").items()]
+    kept = spark.read.parquet(f"{root}/deduped").where(F.col("topic").isin(*PATIENT_TOPICS))
+    totals = kept.groupBy(*keys).agg(*measures, F.count(F.lit(1)).alias(agg.ROWS_COLUMN))
+    complete = published.select(*keys, agg.ROWS_COLUMN)
+    corrected = totals.join(complete, [*keys, agg.ROWS_COLUMN], "left_anti").persist()
+    try:
+        if not corrected.isEmpty():
+            publish_version(corrected, f"{root}/daily_totals/versions", version=new_version())
+    finally:
+        corrected.unpersist()
+    return read_latest(spark, f"{root}/daily_totals/versions", keys).select(*TOTALS_COLUMNS)
+
+
+def stream_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handler 4 on the stream by week: patients and diagnoses per region, weeks closed 7 days after their Sunday."""
+    measures = agg.daily_measures("totals")
+    latest = _run_counting(spark, data_dir, "weekly_totals", lambda rows: agg.counted_by_week(rows, ["cep"], measures))
+    return latest.select("week_start", *TOTALS_COLUMNS[1:])
+
+
+def stream_merge_islands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three feeds side by side per island and day, kept current on the stream, days closed after 7 days.
+
+    The stream holds one group per region (and one per island for WHO reports);
+    the few regions of an island are added up when the result is read.
+    """
+    regions = _daily(spark, data_dir, "island_merge", "islands", ("island", "cep"))
+    return agg.islands_from_regions(regions).select(
+        "island", "report_date", "patients", "admitted", "records", "diagnosed", "vaccinated", "region_population",
+        "who_reports", "deaths", "recovered", "who_population", "coverage",
     )
 
 
 def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handler 3 on the stream: hospital and health-department totals per region and day, one aggregation."""
-    out, _ = _daily(spark, data_dir, "merge", "merge")
-    return read_latest(spark, f"{out}/versions", ["cep", "report_date"]).select(
+    return _daily(spark, data_dir, "merge", "merge").select(
         "cep", "report_date", "patients", "admitted", "symptom1", "symptom2", "symptom3", "symptom4",
         "avg_age", "records", "diagnosed", "vaccinated", "avg_education", "avg_population",
     )
 
 
-def _closing(spark: SparkSession, data_dir: str, topic: str, keys, measures, derive, name: str) -> DataFrame:
-    root = run_dedupe(spark, data_dir)
-    out = f"{root}/{name}"
-    rows = _deduped_stream(spark, root).where(F.col("topic") == topic)
-    daily = agg.counted_by_day(rows, keys, measures, DELAY)
-    closer = agg.ClosingDays(spark, out, keys, derive, DELAY_DAYS)
-    query = run_available(daily.writeStream.outputMode("update").foreachBatch(closer), f"{out}/checkpoint")
-    _record_late(spark, out, query, closer.daily_path, [*keys, "report_date"])
-    closer.finish()
-    return closer.result()
+def _closing(spark: SparkSession, data_dir: str, job: str, keys, measures, derive, ended: bool) -> DataFrame:
+    closer = _run_counting(
+        spark, data_dir, job, lambda rows: agg.counted_by_day(rows, keys, measures, DELAY),
+        lambda out, schema: agg.ClosingDays(spark, out, schema, keys, derive, DELAY_DAYS),
+    )
+    if ended:
+        closer.finish()
+    return closer.result(ended)
 
 
-def stream_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Handler 9 on the stream: 7-day trailing mean of daily diagnoses per region, emitted as days close."""
+def stream_moving_average(spark: SparkSession, data_dir: str, input_ended: bool = True) -> DataFrame:
+    """Handler 9 on the stream: 7-day trailing mean of daily diagnoses per region, emitted as days close.
+
+    The end of the input closes all days. With ``input_ended=False`` more
+    messages will follow, and days that are still open stay unpublished.
+    """
 
     def derive(daily: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
         means = surveillance.trailing_mean(daily, ["cep"], 7)
@@ -167,26 +240,47 @@ def stream_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
             "cep", "report_date", "daily_total", "moving_avg", "days_in_window"
         )
 
-    out = _closing(
-        spark, data_dir, "secretary", ["cep"],
-        {"daily_total": F.sum("diagnosed").cast("long")}, derive, "moving_average",
-    )
+    measures = {"daily_total": F.sum("diagnosed").cast("long")}
+    out = _closing(spark, data_dir, "moving_average", ["cep"], measures, derive, input_ended)
     return out.select("cep", "report_date", "daily_total", "moving_avg", "days_in_window")
 
 
-def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Handler 5 on the stream: island mortality alerts for each day once it closes."""
+ALERT_COLUMNS = ["island", "report_date", "total", "population", "observed", "baseline", "alert"]
+
+
+def _alert_measures() -> dict:
+    return {"total": F.sum("deaths").cast("long"), "population": F.avg(F.col("population").cast("double"))}
+
+
+def stream_alerts(spark: SparkSession, data_dir: str, input_ended: bool = True) -> DataFrame:
+    """Handler 5 on the stream: island mortality alerts for each day once it closes.
+
+    ``input_ended`` as for :func:`stream_moving_average`.
+    """
 
     def derive(daily: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
-        alerts = surveillance.alerts_from_daily(agg.in_days(daily, first, last), "island", "rate")
-        return alerts.select("island", "report_date", "total", "population", "observed", "baseline", "alert")
+        return surveillance.alerts_from_daily(agg.in_days(daily, first, last), "island", "rate").select(*ALERT_COLUMNS)
+
+    return _closing(spark, data_dir, "alerts", ["island"], _alert_measures(), derive, input_ended).select(*ALERT_COLUMNS)
+
+
+def provisional_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Island mortality alerts from running totals, before a day closes; ``provisional`` marks days still open.
+
+    All islands share a day's baseline, so a message about one of them
+    republishes the day for all.
+    """
+
+    def derive(daily: DataFrame) -> DataFrame:
+        return surveillance.alerts_from_daily(daily, "island", "rate").select(*ALERT_COLUMNS)
 
-    out = _closing(
-        spark, data_dir, "who", ["island"],
-        {"total": F.sum("deaths").cast("long"), "population": F.avg(F.col("population").cast("double"))},
-        derive, "alerts",
+    handler = _run_counting(
+        spark, data_dir, "provisional_alerts", lambda rows: agg.counted_by_day(rows, ["island"], _alert_measures(), DELAY),
+        lambda out, schema: agg.OpenDays(spark, out, schema, ["island"], derive),
     )
-    return out.select("island", "report_date", "total", "population", "observed", "baseline", "alert")
+    newest = spark.read.parquet(f"{_layers(spark, data_dir)}/ingested").agg(F.max("report_date").alias("newest"))
+    still_open = F.col("report_date") >= F.date_sub("newest", DELAY_DAYS)
+    return handler.result().crossJoin(F.broadcast(newest)).select(*ALERT_COLUMNS, still_open.alias("provisional"))
 
 
 def _running(spark: SparkSession, data_dir: str, build, name: str) -> str:

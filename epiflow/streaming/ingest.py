@@ -21,9 +21,20 @@ INGESTED_COLUMNS = [c for c in msg.DECODED_COLUMNS if c != "parsed"]
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "msg_key", "published_at", "value_text", "reason"]
 
 
+FILES_PER_BATCH_CONF = "spark.epiflow.filesPerBatch"
+
+
+def file_stream(spark: SparkSession, schema):
+    """Reader of a folder's files as a stream; a backlog is taken in micro-batches of at most 1,000 files.
+
+    Set ``spark.epiflow.filesPerBatch`` for another limit.
+    """
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", spark.conf.get(FILES_PER_BATCH_CONF, "1000"))
+
+
 def read_message_files(spark: SparkSession, folder: str, file_pattern: str | None = None) -> DataFrame:
     """A stream of message-bus records landed as Parquet files in ``folder``."""
-    reader = spark.readStream.schema(MESSAGES_SCHEMA)
+    reader = file_stream(spark, MESSAGES_SCHEMA)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     return reader.parquet(folder)
