@@ -15,6 +15,8 @@ The rules:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,8 +96,10 @@ def with_validity(landed: DataFrame, which: Feed | str, flag: str = "is_valid")
 TYPED_PREFIX = "_typed_"
 
 
-def parsed_once(landed: DataFrame, which: Feed | str, keep_text: bool = False) -> DataFrame:
-    """Identity columns and every value parsed exactly once, as ``_typed_<field>`` columns.
+def parsed_once(
+    landed: DataFrame, which: Feed | str, keep_text: bool = False, identity: Sequence[str] | None = None
+) -> DataFrame:
+    """Identity columns (the feed's, or those given) and every value parsed exactly once, as ``_typed_<field>`` columns.
 
     Catalyst pushes a filter below the projection that computes its inputs
     and substitutes the expressions, so a filter on parsed values would parse
@@ -108,7 +112,7 @@ def parsed_once(landed: DataFrame, which: Feed | str, keep_text: bool = False) -
     typed = parsed_columns(f)
     row = F.struct(*[typed[n].alias(f"{TYPED_PREFIX}{n}") for n in f.value_names])
     text = list(f.value_names) if keep_text else []
-    return landed.select(*_identity(f), *text, F.inline(F.array(row)))
+    return landed.select(*(identity or _identity(f)), *text, F.inline(F.array(row)))
 
 
 def _typed_refs(f: Feed) -> dict[str, Column]:

@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiflow.operators.merge import day_grid
+from epiflow.functions.calendar import week_start
+from epiflow.functions.geography import island_of_region
+from epiflow.operators.merge import day_grid, merge_feeds
 
 
 def population_alerts(
@@ -106,3 +108,38 @@ def moving_average(
         "daily_total", F.coalesce("daily_total", F.lit(0)).cast("long")
     )
     return trailing_mean(filled, by, days)
+
+
+def region_board(hospital: DataFrame, secretary: DataFrame) -> DataFrame:
+    """Merge, moving average, alert and spread of each region and day in one table.
+
+    The feeds are reduced once, to a row per region and day; everything else
+    derives from these rows, so all figures agree with each other.
+    """
+    merged = merge_feeds(hospital, secretary)
+    merged = merged.select("cep", "report_date", "patients", "admitted", "records", "diagnosed", "vaccinated")
+    place, days = Window.partitionBy("cep"), Window.partitionBy("report_date")
+    total = F.col("diagnosed").cast("double")
+    reported = F.col("records") > 0
+    # Days without health-department rows have no total, which averages leave out.
+    week = place.orderBy(F.unix_date("report_date")).rangeBetween(-6, 0)
+    board = merged.withColumns({
+        "island": island_of_region("cep"),
+        "moving_avg": F.when(reported, F.avg(total).over(week)),
+        "days_in_window": F.when(reported, F.count(total).over(week)).cast("int"),
+        "region_mean": F.avg(total).over(place),
+        "region_stddev": F.when(F.count(total).over(place) > 1, F.stddev_samp(total).over(place)),
+        "baseline": F.when(reported, F.avg(total).over(days)),
+    })
+    return board.withColumn("alert", F.round(total, 6) > F.round("baseline", 6))
+
+
+def weekly_trend(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Weekly sums of ``value`` and their change since the week that starts exactly 7 days earlier, if it has rows."""
+    weekly = df.groupBy(*by, week_start("report_date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum(value).cast("long").alias(value)
+    )
+    week_before = Window.partitionBy(*by).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    out = weekly.withColumn(f"previous_{value}", F.sum(value).over(week_before))
+    out = out.withColumn("change", F.col(value) - F.col(f"previous_{value}"))
+    return out.withColumn("change_ratio", F.try_divide(F.col("change").cast("double"), F.col(f"previous_{value}")))

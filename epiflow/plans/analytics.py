@@ -296,3 +296,9 @@ def weekly_island_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("deaths").alias("deaths"),
         (F.sum("vacc_count") / F.sum("population")).alias("coverage"),
     )
+
+
+def region_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week change of diagnoses per region."""
+    out = surveillance.weekly_trend(inputs.secretary(spark, data_dir), "diagnosed", ["cep"])
+    return out.select("cep", "week_start", "records", "diagnosed", "previous_diagnosed", "change", "change_ratio")

@@ -10,15 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiflow.operators import merge
-from epiflow.operators.ingest import read_by_day, typed_lines
-from epiflow.operators.publish import load_batches, load_order, publish_version, read_latest
+from epiflow.operators import merge, surveillance
+from epiflow.operators.ingest import ingest, read_by_day, typed_lines
+from epiflow.operators.publish import (
+    load_batches,
+    load_order,
+    publish_snapshot,
+    publish_version,
+    read_latest,
+    read_snapshot,
+)
 from epiflow.plans import inputs
 from epiflow.schemas import HOSPITAL, SECRETARY, WHO
 from epiflow.sources import files, sqlite
 from epiflow.sources import messages as msg
 from epiflow.sources.landed import read_feed, read_messages
-from epiflow.workspace import run_folder
+from epiflow.workspace import folder_key, job_folder, run_folder
 
 LOADED_COLUMNS = [
     "batch_id", "delivery_id", "line_no", "report_date", "hospital_id", "admitted", "age", "sex", "cep",
@@ -45,11 +52,33 @@ def publish_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = w.groupBy("island").agg(F.max_by(F.struct(*values), order).alias("_row")).select(
         "island", *[F.col(f"_row.{c}").alias(c) for c in values]
     )
-    path = run_folder(spark, "published", "who_latest")
+    path = job_folder(spark, "published", "who_latest", folder_key(data_dir))
     publish_version(newest, path)
     return read_latest(spark, path, ["island"]).select("island", *values)
 
 
+BOARD_COLUMNS = [
+    "cep", "report_date", "island", "patients", "admitted", "records", "diagnosed", "vaccinated", "moving_avg",
+    "days_in_window", "baseline", "alert", "region_mean", "region_stddev",
+]
+
+
+def nightly_region_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land both patient feeds, quarantine their invalid lines, and publish the regional board as one version.
+
+    Returns what readers see: the latest complete board.
+    """
+    run = run_folder(spark, "nightly_board")
+    manifest = inputs.deliveries(spark, data_dir)
+    hospital, secretary = (
+        ingest(spark, read_feed(spark, data_dir, f), manifest, f, f"{run}/{f.name}", f"{run}/{f.name}_quarantine")
+        for f in (HOSPITAL, SECRETARY)
+    )
+    path = job_folder(spark, "published", "region_board", folder_key(data_dir))
+    publish_snapshot(surveillance.region_board(hospital, secretary).select(*BOARD_COLUMNS), path)
+    return read_snapshot(spark, path)
+
+
 def load_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the hospital batches one after another into a day-partitioned table; return the final table.
 

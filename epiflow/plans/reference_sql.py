@@ -377,6 +377,23 @@ REGIONAL_STDDEV = _with(f"""
 SELECT cep, {_SPREAD}
 FROM (SELECT cep, report_date, CAST(sum(diagnosed) AS DOUBLE) AS v FROM s GROUP BY ALL) GROUP BY cep""")
 
+NIGHTLY_REGION_BOARD = f"""
+WITH merged AS ({MERGE_FEEDS}), average AS ({MOVING_AVERAGE_INFECTIONS}), alerts AS ({POPULATION_ALERTS_MEAN}),
+spread AS ({REGIONAL_STDDEV})
+SELECT m.cep, m.report_date, CAST(m.cep // 1000 AS INTEGER) AS island, m.patients, m.admitted, m.records, m.diagnosed,
+  m.vaccinated, a.moving_avg, a.days_in_window, p.baseline, p.alert, r.mean AS region_mean, r.stddev_samp AS region_stddev
+FROM merged m LEFT JOIN average a ON a.cep = m.cep AND a.report_date = m.report_date
+LEFT JOIN alerts p ON p.cep = m.cep AND p.report_date = m.report_date LEFT JOIN spread r ON r.cep = m.cep"""
+
+REGION_WEEKLY_TREND = _with("""
+, weekly AS (
+  SELECT cep, CAST(date_trunc('week', report_date) AS DATE) AS week_start, count(*) AS records,
+    CAST(sum(diagnosed) AS BIGINT) AS diagnosed
+  FROM s GROUP BY ALL)
+SELECT a.cep, a.week_start, a.records, a.diagnosed, b.diagnosed AS previous_diagnosed,
+  a.diagnosed - b.diagnosed AS change, (a.diagnosed - b.diagnosed) / nullif(b.diagnosed, 0) AS change_ratio
+FROM weekly a LEFT JOIN weekly b ON a.cep = b.cep AND b.week_start = a.week_start - 7""")
+
 STDDEV_BETWEEN_REGIONS = _with(f"""
 SELECT island, {_SPREAD}
 FROM (SELECT cep, any_value(island) AS island, CAST(sum(diagnosed) AS DOUBLE) AS v FROM s GROUP BY cep)

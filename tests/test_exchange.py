@@ -7,6 +7,7 @@ import math
 
 import pytest
 
+from epiflow.operators.publish import new_version, publish_snapshot, read_snapshot
 from epiflow.plans import exchange, landing
 from epiflow.plans import reference_sql as ref
 
@@ -58,3 +59,13 @@ def test_ingest_rerun_leaves_table_unchanged(spark):
     first = sorted(tuple(r) for r in landing.ingest_who(spark, d).collect())
     second = sorted(tuple(r) for r in landing.ingest_who(spark, d).collect())
     assert first == second and first
+
+
+def test_readers_see_only_complete_snapshots(spark, scratch_dir):
+    path = f"{scratch_dir}/snapshots"
+    publish_snapshot(spark.range(3), path)
+    assert read_snapshot(spark, path).count() == 3
+    spark.range(9).write.parquet(f"{path}/data/{new_version()}")  # a run that failed before it finished
+    assert read_snapshot(spark, path).count() == 3
+    publish_snapshot(spark.range(5), path)
+    assert read_snapshot(spark, path).count() == 5

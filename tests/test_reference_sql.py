@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from epiflow.plans import analytics, audits, landing
+from epiflow.plans import analytics, audits, exchange, landing
 from epiflow.plans import reference_sql as ref
 
 from table_checks import assert_same_rows, data_dir
@@ -41,6 +41,8 @@ CASES = {
         analytics.correlation_vaccination_education, ref.CORRELATION_VACCINATION_EDUCATION),
     "correlation_by_island": (analytics.correlation_by_island, ref.CORRELATION_BY_ISLAND),
     "regional_stddev": (analytics.regional_stddev, ref.REGIONAL_STDDEV),
+    "region_weekly_trend": (analytics.region_weekly_trend, ref.REGION_WEEKLY_TREND),
+    "nightly_region_board": (exchange.nightly_region_board, ref.NIGHTLY_REGION_BOARD),
     "stddev_between_regions": (analytics.stddev_between_regions, ref.STDDEV_BETWEEN_REGIONS),
     "vaccination_by_education": (analytics.vaccination_by_education, ref.VACCINATION_BY_EDUCATION),
     "hospital_daily_load": (analytics.hospital_daily_load, ref.HOSPITAL_DAILY_LOAD),
