@@ -121,12 +121,16 @@ def _compared(block: pa.Table) -> pa.Table:
     """Pairs of a bucket's sets with close sketches, of different components, each in the first bucket they share."""
     ids, component, size, part = (block[c].to_numpy() for c in ("set_id", "component", "n", "part"))
     bits = np.unpackbits(_matrix(block["sketch"]).view("u1"), axis=1).astype(np.float32) * 2 - 1
-    differing = (bits.shape[1] - bits @ bits.T) / 2
+    i, j = block["i"][0].as_py(), block["j"][0].as_py()
+    x, y = np.flatnonzero(part == i), np.flatnonzero(part == j)
+    differing = (bits.shape[1] - bits[x] @ bits[y].T) / 2
     near = differing <= _most_differing_bits(SKETCH_PARTS, SKETCH_BITS)
-    near &= np.minimum.outer(size, size) * 100 >= np.maximum.outer(size, size) * SIMILARITY_PERCENT
-    near &= component[:, None] != component
-    order = part if block["i"][0].as_py() != block["j"][0].as_py() else ids
-    x, y = np.nonzero(near & (order[:, None] < order))
+    near &= np.minimum.outer(size[x], size[y]) * 100 >= np.maximum.outer(size[x], size[y]) * SIMILARITY_PERCENT
+    near &= component[x][:, None] != component[y]
+    if i == j:
+        near &= ids[x][:, None] < ids[y]
+    found = np.nonzero(near)
+    x, y = x[found[0]], y[found[1]]
     signatures = _matrix(block["signature"]).view("<u2")
     equal = (signatures[x] == signatures[y]).reshape(len(x), PARTS // CHUNK, CHUNK)
     shared = equal[:, :, _KEPT_VALUES].all(axis=3).reshape(len(x), PARTS // CHUNK * len(_KEPT_VALUES))
@@ -208,17 +212,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = saved(sets, "shingle-sets")
     links = saved(_confirmed(pairs, sets), "links")
 
-    # What is left in a bucket besides one component.
+    # Sets outside a bucket's largest component are compared with all of the bucket, the others only with them.
     component = connected_components(links).withColumnRenamed("node", "set_id")
     member = entries.join(component, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    mixed = member.groupBy("key").agg(
-        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members")
+    mixed = member.groupBy("key", "component").agg(F.count("*").alias("members")).groupBy("key")
+    mixed = mixed.agg(F.max(F.struct("members", "component")).alias("largest"), F.sum("members").alias("members"))
+    outside = F.col("members") - F.col("largest.members")
+    mixed = mixed.where(outside > 0).select(
+        "key",
+        F.col("largest.component").alias("largest"),
+        F.ceil(F.col("largest.members") / BUCKET_BLOCK).alias("inner_blocks"),
+        F.ceil(outside / BUCKET_BLOCK).alias("outer_blocks"),
     )
-    blocks = F.ceil(F.col("members") / BUCKET_BLOCK)
-    mixed = mixed.where("x <> y").select("key", blocks.alias("blocks"))
     about = nodes.select("set_id", "n", "signature").join(sets.select("set_id", "sketch"), "set_id")
-    member = member.join(mixed, "key").withColumn("part", F.expr("pmod(xxhash64(set_id), blocks)"))
-    member = member.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    inner = F.col("component") == F.col("largest")  # its parts are numbered -1, -2, ..., those outside it 0, 1, ...
+    part = F.when(inner, F.expr("-1 - pmod(xxhash64(set_id), inner_blocks)"))
+    part = part.otherwise(F.expr("pmod(xxhash64(set_id), outer_blocks)"))
+    first = F.when(inner, F.lit(0).cast("long")).otherwise(-F.col("inner_blocks"))
+    member = member.join(mixed, "key").withColumn("part", part)
+    member = member.withColumn("other", F.explode(F.sequence(first, F.col("outer_blocks") - 1)))
     member = member.withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")})
     member = member.join(about, "set_id").select(
         "key", "i", "j", "place", "set_id", "component", "part", "n", "signature", "sketch"

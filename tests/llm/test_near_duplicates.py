@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from epiflow.llm import near_duplicates as module
 from epiflow.llm.near_duplicates import near_duplicates
 
 
@@ -70,5 +71,13 @@ def test_components_match_brute_force(spark):
     assert sorted(map(tuple, got), key=repr) == expected(rows)
 
 
+def test_buckets_of_many_blocks_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(module, "BUCKET_BLOCK", 7)
+    rows = made_up_rows()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = near_duplicates(docs).select("doc_id", "n_shingles", "component_id", "kept").collect()
+    assert sorted(map(tuple, got), key=repr) == expected(rows)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
