@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epiflow.llm.tables import documents, saved
 
 SHARDS = 16
-PASSES = 5
+PASSES = 8
 SALTS = 256  # parts of a shard that rows are numbered in
 
 
@@ -19,18 +19,20 @@ def propagated(groups: DataFrame, room: list[int], passes: int = PASSES) -> Data
 
     ``groups`` has a row per link and starting shard with the number of rows
     ``n`` there and ``members`` in all; ``room`` is the number of rows that each
-    shard can take. A link is first drawn to the shard that most of its rows
-    began in. If more rows want to enter a shard than it has room for, larger
-    links go first, and of similar ones a random part. The others are drawn to
-    shards that can still hold them, in proportion to their room.
+    shard can take. Each pass draws a link to the shard where most of its rows
+    are, among those that can still hold all of it, and only if there is none to
+    a random one with room. If more rows want to enter a shard than it has room
+    for, larger links go first, and of similar ones a random part; the others
+    wait for the next pass. So no pass separates rows that were together.
     """
     room = list(room)
-    most = F.max_by("start", F.struct("n", F.xxhash64("link", "start")))
-    waiting = groups.groupBy("link").agg(F.first("members").alias("members"), most.alias("goal"))
+    waiting = groups.select("link", "members").distinct()
     placed = None
     for turn in range(passes):
-        if turn:
-            waiting = waiting.select("link", "members", _drawn(room, turn).alias("goal"))
+        near = waiting.select("link").join(groups, "link").where(F.col("members") <= _of(room, F.col("start")))
+        near = near.groupBy("link").agg(F.max_by("start", F.struct("n", F.xxhash64("link", "start"))).alias("near"))
+        goal = F.coalesce("near", _drawn(room, turn)).alias("goal")
+        waiting = waiting.join(near, "link", "left").select("link", "members", goal)
         kind = F.length(F.bin("members"))  # links of a kind differ in size by less than two times
         dice = F.pmod(F.xxhash64("link", F.lit(-turn - 1)), F.lit(SALTS)).cast("int")
         waiting = saved(waiting.withColumns({"kind": kind, "dice": dice}), "waiting-links")

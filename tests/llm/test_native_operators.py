@@ -8,7 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 from epiflow.llm.host_rules import host_rules, host_verdicts
-from epiflow.llm.sharding import balanced_shards
+from epiflow.llm.sharding import balanced_shards, propagated
 
 
 def plain_counts(text):
@@ -85,3 +85,43 @@ def test_copies_stay_together_when_shards_are_full(spark):
         assert set(sizes.values()) == {300}
         groups = {t for t, n in Counter(texts).items() if 1 < n <= 300}
         assert sum(len(split[zlib.crc32(t.encode())]) > 1 for t in groups) == 0
+
+
+def cut(starts, placed):
+    """Pairs of linked rows in different shards; links that were not placed stay where they began."""
+    total = 0
+    for link, counts in starts.items():
+        if link not in placed:
+            n = sum(counts.values())
+            total += (n * n - sum(c * c for c in counts.values())) // 2
+    return total
+
+
+def test_links_move_to_the_best_neighbour_shard_with_room(spark):
+    starts = {
+        1: {0: 6, 1: 2},  # enters shard 0 and fills it
+        2: {0: 3, 1: 1},  # smaller, so it has to wait; then shard 1 is its best one with room
+        3: {1: 3, 2: 4},
+        4: {0: 1, 3: 1},  # shard 3 never has room, and shard 0 none after the first pass
+    }
+    rows = [(link, s, n, sum(c.values())) for link, c in starts.items() for s, n in c.items()]
+    groups = spark.createDataFrame(rows, "link long, start int, n long, members long")
+    placed = {r.link: r.shard for r in propagated(groups, [8, 4, 9, 0]).collect()}
+    assert placed == {1: 0, 2: 1, 3: 2, 4: 2}
+
+
+def test_no_pass_cuts_more_links(spark):
+    rng = random.Random(4)
+    starts = {link: Counter(rng.choices(range(4), k=rng.choice([2, 2, 3, 9, 40]))) for link in range(120)}
+    total = sum(sum(c.values()) for c in starts.values())
+    rows = [(link, s, n, sum(c.values())) for link, c in starts.items() for s, n in c.items()]
+    groups = spark.createDataFrame(rows, "link long, start int, n long, members long")
+    cuts = [cut(starts, {})]
+    for passes in range(1, 6):
+        placed = {r.link: r.shard for r in propagated(groups, [total // 4] * 4, passes).collect()}
+        held = Counter()
+        for link, shard in placed.items():
+            held[shard] += sum(starts[link].values())
+        assert max(held.values()) <= total // 4
+        cuts.append(cut(starts, placed))
+    assert cuts == sorted(cuts, reverse=True) and cuts[-1] < cuts[0] / 10
