@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiflow.functions.geography import island_of
 from epiflow.operators import merge, surveillance
 from epiflow.operators.ingest import ingest, read_by_day, typed_lines
 from epiflow.operators.publish import (
@@ -129,6 +130,30 @@ def json_layout_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+EXPORTED_COLUMNS = [
+    "feed", "report_date", "cep", "island", "hospital_id", "admitted", "age", "sex",
+    "symptom1", "symptom2", "symptom3", "symptom4", "diagnosed", "vaccinated", "education",
+    "population", "deaths", "recovered", "vaccinated_count",
+]
+
+
+def export_feeds_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the valid lines of all three feeds as JSON Lines for other systems, and read them back.
+
+    Returns one row per exported line, so lines with equal values come back as
+    often as they were written. Fields that a feed lacks are null.
+    """
+    root = run_folder(spark, "exports", "json_lines")
+    rows = None
+    for f, valid in ((HOSPITAL, inputs.hospital), (SECRETARY, inputs.secretary), (WHO, inputs.who)):
+        files.write_json_lines(valid(spark, data_dir), f"{root}/{f.name}", f)
+        back = files.read_json_lines(spark, f"{root}/{f.name}", f).withColumn("feed", F.lit(f.name))
+        if f is not WHO:
+            back = back.withColumn("island", island_of("cep"))
+        rows = back if rows is None else rows.unionByName(back, allowMissingColumns=True)
+    return rows.select(*EXPORTED_COLUMNS)
+
+
 def sqlite_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write valid lines of snapshot deliveries as database files, then scan all files in parallel."""
     path = run_folder(spark, "exports", "secretary_sqlite")

@@ -569,6 +569,21 @@ SELECT s.delivery_id, CAST(row_number() OVER (PARTITION BY s.delivery_id ORDER B
   diagnosed, vaccinated, cep, education, population, report_date
 FROM s JOIN deliveries d ON s.delivery_id = d.delivery_id WHERE d.layout = 'json' AND d.feed = 'secretary'""")
 
+EXPORT_FEEDS_JSONL = _with("""
+SELECT 'hospital' AS feed, report_date, cep, island, hospital_id, admitted, age, sex,
+  symptom1, symptom2, symptom3, symptom4, CAST(NULL AS INTEGER) AS diagnosed,
+  CAST(NULL AS INTEGER) AS vaccinated, CAST(NULL AS INTEGER) AS education, CAST(NULL AS BIGINT) AS population,
+  CAST(NULL AS INTEGER) AS deaths, CAST(NULL AS INTEGER) AS recovered, CAST(NULL AS BIGINT) AS vaccinated_count
+FROM h
+UNION ALL
+SELECT 'secretary', report_date, cep, island, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+  diagnosed, vaccinated, education, population, NULL, NULL, NULL
+FROM s
+UNION ALL
+SELECT 'who', report_date, NULL, island, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+  NULL, NULL, NULL, population, deaths, recovered, vaccinated_count
+FROM w""")
+
 SQLITE_SNAPSHOT_SCAN = _with("""
 SELECT DISTINCT ON (s.delivery_id, record_id) s.delivery_id, record_id, diagnosed, vaccinated, cep,
   education, population, report_date

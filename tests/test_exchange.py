@@ -17,6 +17,7 @@ CASES = {
     "hospital_csv_roundtrip": (exchange.hospital_csv_roundtrip, ref.HOSPITAL_CSV_ROUNDTRIP),
     "who_tsv_roundtrip": (exchange.who_tsv_roundtrip, ref.WHO_TSV_ROUNDTRIP),
     "json_layout_roundtrip": (exchange.json_layout_roundtrip, ref.JSON_LAYOUT_ROUNDTRIP),
+    "export_feeds_jsonl": (exchange.export_feeds_jsonl, ref.EXPORT_FEEDS_JSONL),
     "sqlite_snapshot_scan": (exchange.sqlite_snapshot_scan, ref.SQLITE_SNAPSHOT_SCAN),
     "publish_latest": (exchange.publish_latest, ref.PUBLISH_LATEST),
     "load_week": (exchange.load_week, ref.LOAD_WEEK),
