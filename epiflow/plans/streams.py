@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.operators import stats, surveillance
+from epiflow.operators.filtering import filter_records
 from epiflow.operators.publish import new_version, publish_version, read_latest, versioned
+from epiflow.plans.analytics import FILTER_END, FILTER_ISLANDS, FILTER_PREDICATE, FILTER_START
 from epiflow.sources import messages as msg
 from epiflow.streaming import aggregates as agg
 from epiflow.streaming.dedupe import drop_redeliveries
@@ -45,6 +47,9 @@ DEDUPED_COLUMNS = [
     "topic", "partition", "offset", "msg_key", "published_at", "report_date", "cep", "island", "admitted",
     "diagnosed", "vaccinated", "education", "population", "deaths",
 ]
+SELECTED_COLUMNS = [
+    "partition", "offset", "msg_key", "published_at", "report_date", "island", "cep", "age", "admitted",
+]
 TOTALS_COLUMNS = ["report_date", "cep", "patients", "admitted", "records", "diagnosed"]
 REGRESSION_FEATURES = ("vaccinated", "education", "population_m")
 
@@ -103,6 +108,24 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/quarantine").select(*QUARANTINE_COLUMNS)
 
 
+def stream_filter_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingested hospital patients of the standard dates and islands aged 65 or more, selected continuously.
+
+    Keeps no state, so no message is late; redeliveries are separate rows.
+    """
+    root = run_ingest(spark, data_dir)
+    schema = spark.read.parquet(f"{root}/ingested").schema
+    patients = file_stream(spark, schema).parquet(f"{root}/ingested").where(F.col("topic") == "hospital")
+    selected = filter_records(
+        patients, start=FILTER_START, end=FILTER_END, islands=FILTER_ISLANDS, where=FILTER_PREDICATE,
+        columns=SELECTED_COLUMNS,
+    )
+    run_available(
+        selected.writeStream.format("parquet").option("path", f"{root}/selected"), f"{root}/checkpoints/selected"
+    )
+    return spark.read.schema(selected.schema).parquet(f"{root}/selected")
+
+
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested messages with producer redeliveries dropped (7-day memory per key)."""
     root = run_dedupe(spark, data_dir)

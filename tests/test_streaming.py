@@ -74,6 +74,18 @@ def test_ingest_keeps_exactly_the_valid_messages(spark, folder):
     assert got.columns == streams.INGESTED_COLUMNS
 
 
+def test_selected_patients_are_those_of_the_ingested_table(spark, folder):
+    rows = streams.stream_ingest_messages(spark, folder).where("topic = 'hospital'").collect()
+    first, last = dt.date(2026, 2, 2), dt.date(2026, 2, 15)
+    expected = sorted(
+        tuple(r[c] for c in streams.SELECTED_COLUMNS)
+        for r in rows
+        if first <= r.report_date <= last and r.island in (11, 12, 17) and r.age >= 65
+    )
+    for _ in range(2):  # a rerun repeats nothing
+        assert _rows(streams.stream_filter_records(spark, folder)) == expected
+
+
 def test_quarantine_is_the_complement_of_ingest(spark, folder):
     ingested = {(r.topic, r.partition, r.offset) for r in streams.stream_ingest_messages(spark, folder).collect()}
     quarantined = streams.stream_quarantine(spark, folder).collect()
