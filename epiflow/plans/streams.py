@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from epiflow.operators import stats, surveillance
 from epiflow.operators.filtering import filter_records
-from epiflow.operators.publish import new_version, publish_version, read_latest, versioned
+from epiflow.operators.publish import FIRST_CORRECTION, new_version, publish_version, read_latest, versioned
 from epiflow.plans.analytics import FILTER_END, FILTER_ISLANDS, FILTER_PREDICATE, FILTER_START
 from epiflow.sources import messages as msg
 from epiflow.streaming import aggregates as agg
@@ -156,7 +156,7 @@ def _run_counting(spark: SparkSession, data_dir: str, job: str, count, sink=None
     out = f"{root}/{job}"
     topics, published, keys = COUNTING_JOBS[job]
     counted = count(_deduped_stream(spark, root).where(F.col("topic").isin(*topics)))
-    handler = sink(out, counted.schema) if sink else agg.versioned_sink(f"{out}/{published}")
+    handler = sink(out, counted.schema) if sink else agg.versioned_sink(f"{out}/{published}", keys)
     run_available(counted.writeStream.outputMode("update").foreachBatch(handler), f"{out}/checkpoint")
     return handler if sink else read_latest(spark, f"{out}/{published}", keys, versioned(counted.schema))
 
@@ -178,7 +178,7 @@ def late_row_count(spark: SparkSession, data_dir: str, job: str = "daily_totals"
     topics, published, keys = COUNTING_JOBS[job]
     root = _layers(spark, data_dir)
     seen = spark.read.parquet(f"{root}/deduped").where(F.col("topic").isin(*topics)).count()
-    groups = spark.read.parquet(f"{root}/{job}/{published}").where(F.col("version") < agg.FIRST_CORRECTION)
+    groups = spark.read.parquet(f"{root}/{job}/{published}").where(F.col("version") < FIRST_CORRECTION)
     latest = groups.groupBy(*keys).agg(F.max_by(agg.ROWS_COLUMN, "version").alias("rows"))
     return seen - (latest.agg(F.sum("rows")).first()[0] or 0)
 
@@ -328,7 +328,7 @@ class _IslandStatistics:
 
     @staticmethod
     def sink(path: str):
-        return agg.versioned_sink(path)
+        return agg.versioned_sink(path, ["island"])
 
 
 class _RegressionMoments:
@@ -340,7 +340,7 @@ class _RegressionMoments:
     def sink(path: str):
         def write(batch: DataFrame, batch_id: int) -> None:
             model = stats.solve_moments(batch, "diagnosed", REGRESSION_FEATURES)
-            agg.versioned_sink(path)(model, batch_id)
+            agg.publish_batch(model, path, [], batch_id)
 
         return write
 
@@ -356,8 +356,6 @@ def stream_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handler 8 on the stream: the diagnosis regression refitted from running moments."""
     out = _running(spark, data_dir, _RegressionMoments(), "regression")
-    latest = spark.read.parquet(f"{out}/versions")
-    newest = latest.agg(F.max("version")).first()[0]
-    return latest.where(F.col("version") == F.lit(newest)).select(
+    return read_latest(spark, f"{out}/versions", []).select(
         "n", "intercept", *[f"coef_{f}" for f in REGRESSION_FEATURES], "r2", "rmse", "status"
     )
