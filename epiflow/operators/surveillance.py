@@ -63,6 +63,31 @@ def alerts_from_daily(
     )
 
 
+def episodes(alerts: DataFrame, unit: str, day: str = "report_date") -> DataFrame:
+    """Longest runs of consecutive calendar days on which a place has an alert, one row each.
+
+    ``alerts`` are the rows of :func:`population_alerts`. A day without an alert
+    or without a row ends an episode. ``excess`` sums how far the figures lie
+    above their baselines, and ``peak_date`` is the day farthest above (to 6
+    places, the earliest on ties). ``ongoing`` marks an episode that no later
+    row of its place has ended.
+    """
+    number, above = F.unix_date(day), F.col("observed") - F.col("baseline")
+    alerting = alerts.withColumn("_last", F.max(day).over(Window.partitionBy(unit))).where("alert")
+    # Along consecutive days, the day number and the row number grow alike.
+    run = number - F.row_number().over(Window.partitionBy(unit).orderBy(day))
+    out = alerting.withColumn("_run", run).groupBy(unit, "_run").agg(
+        F.min(day).alias("start_date"),
+        F.max(day).alias("end_date"),
+        F.count(F.lit(1)).cast("int").alias("days"),
+        F.sum("total").alias("total"),
+        F.sum(above).alias("excess"),
+        F.max_by(day, F.struct(F.round(above, 6), -number)).alias("peak_date"),
+        (F.max(day) == F.max("_last")).alias("ongoing"),
+    )
+    return out.drop("_run")
+
+
 def daily_totals(df: DataFrame, value: str, by: Sequence[str], day: str = "report_date") -> DataFrame:
     """Sum of ``value`` per place and day (days without rows do not appear)."""
     return df.groupBy(*by, day).agg(F.sum(value).cast("long").alias("daily_total"))

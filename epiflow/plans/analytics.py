@@ -125,6 +125,11 @@ def population_alerts_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("cep", "report_date", "total", "population", "observed", "baseline", "alert")
 
 
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional alerts joined into episodes with start, end and peak, to follow outbreaks instead of single days."""
+    return surveillance.episodes(population_alerts_mean(spark, data_dir), "cep")
+
+
 def filter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handler 2: valid patients of the standard dates and islands aged 65 or more."""
     return filter_rows(

@@ -354,6 +354,21 @@ scored AS (SELECT *, CAST(total AS DOUBLE) AS observed,
              avg(CAST(total AS DOUBLE)) OVER (PARTITION BY report_date) AS baseline FROM daily)
 SELECT *, round(observed, 6) > round(baseline, 6) AS alert FROM scored""")
 
+ALERT_EPISODES = f"""
+WITH alerts AS ({POPULATION_ALERTS_MEAN}),
+starts AS (
+  SELECT a.*, NOT EXISTS (SELECT 1 FROM alerts b WHERE b.cep = a.cep AND b.report_date = a.report_date - 1 AND b.alert) AS first
+  FROM alerts a WHERE alert),
+numbered AS (
+  SELECT *, sum(CAST(first AS INTEGER)) OVER (PARTITION BY cep ORDER BY report_date) AS episode,
+    round(observed - baseline, 6) AS above FROM starts),
+runs AS (
+  SELECT cep, min(report_date) AS start_date, max(report_date) AS end_date, CAST(count(*) AS INTEGER) AS days,
+    CAST(sum(total) AS BIGINT) AS total, sum(observed - baseline) AS excess,
+    first(report_date ORDER BY above DESC, report_date) AS peak_date
+  FROM numbered GROUP BY cep, episode)
+SELECT *, NOT EXISTS (SELECT 1 FROM alerts a WHERE a.cep = runs.cep AND a.report_date > end_date) AS ongoing FROM runs"""
+
 FILTER_RECORDS = _with("""
 SELECT delivery_id, line_no, report_date, island, cep, age, admitted FROM h
 WHERE report_date BETWEEN DATE '2026-02-02' AND DATE '2026-02-15' AND island IN (11, 12, 17) AND age >= 65""")

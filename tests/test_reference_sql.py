@@ -36,6 +36,7 @@ CASES = {
     "moving_average_zero_fill": (analytics.moving_average_zero_fill, ref.MOVING_AVERAGE_ZERO_FILL),
     "population_alerts_rate": (analytics.population_alerts_rate, ref.POPULATION_ALERTS_RATE),
     "population_alerts_mean": (analytics.population_alerts_mean, ref.POPULATION_ALERTS_MEAN),
+    "alert_episodes": (analytics.alert_episodes, ref.ALERT_EPISODES),
     "filter_records": (analytics.filter_records, ref.FILTER_RECORDS),
     "correlation_vaccination_education": (
         analytics.correlation_vaccination_education, ref.CORRELATION_VACCINATION_EDUCATION),
