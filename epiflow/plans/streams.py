@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from epiflow.operators import stats, surveillance
 from epiflow.operators.filtering import filter_records
+from epiflow.operators.nowcast import nowcast
 from epiflow.operators.publish import FIRST_CORRECTION, new_version, publish_version, read_latest, versioned
 from epiflow.plans.analytics import FILTER_END, FILTER_ISLANDS, FILTER_PREDICATE, FILTER_START
 from epiflow.sources import messages as msg
@@ -42,6 +43,8 @@ MESSAGE_FILES = "feed_messages*.parquet"
 # Spark drops events at the watermark itself, and a day exactly seven days back still counts.
 DELAY = "7 days 1 second"
 DELAY_DAYS = 7
+# The day on whose morning the standard nowcast looks back.
+NOWCAST_DAY = dt.date(2026, 3, 1)
 
 DEDUPED_COLUMNS = [
     "topic", "partition", "offset", "msg_key", "published_at", "report_date", "cep", "island", "admitted",
@@ -132,6 +135,12 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/deduped").select(*DEDUPED_COLUMNS)
 
 
+def nowcast_diagnoses(spark: SparkSession, data_dir: str, as_of: dt.date = NOWCAST_DAY) -> DataFrame:
+    """Diagnoses to expect per region and recent day once late messages are in, so that no dashboard shows a false decline."""
+    kept = spark.read.parquet(f"{run_dedupe(spark, data_dir)}/deduped")
+    return nowcast(kept.where(F.col("topic") == "secretary"), "diagnosed", ["cep"], as_of)
+
+
 PATIENT_TOPICS = ("hospital", "secretary")
 # Aggregation jobs that drop late rows: the topics they count, where they publish and under which keys.
 COUNTING_JOBS = {
