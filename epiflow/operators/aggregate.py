@@ -34,7 +34,7 @@ def frequency(df: DataFrame, column: str | None = None, count_name: str = "recor
     if column is None:
         return df.agg(F.count(F.lit(1)).alias(count_name))
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
-    total = F.sum(count_name).over(Window.partitionBy())
+    total = counts.agg(F.sum(count_name)).scalar()
     return counts.withColumn("share", F.col(count_name) / total)
 
 

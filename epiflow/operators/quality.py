@@ -136,7 +136,9 @@ def rejects(landed: DataFrame, which: Feed | str) -> DataFrame:
     return removed.select(*_identity(f), *f.value_names, reasons.alias("reasons"))
 
 
-def valid_lines(landed: DataFrame, which: Feed | str, columns: list[str] | None = None) -> DataFrame:
+def valid_lines(
+    landed: DataFrame, which: Feed | str, columns: list[str] | None = None, where: Column | None = None
+) -> DataFrame:
     """Typed valid rows with each landed line (delivery_id, line_no) once.
 
     Every row is parsed once, where it is read; copies of a line are
@@ -145,9 +147,17 @@ def valid_lines(landed: DataFrame, which: Feed | str, columns: list[str] | None
     identity so no place or day can skew it. The domain check then reads
     the typed values after the shuffle: it cannot be pushed below the
     reduction, so no value is parsed twice. Patient feeds gain ``island``.
+
+    Rows that don't meet ``where``, a condition on the typed values, go before
+    the shuffle.
     """
     f = feed(which)
-    typed = conform(landed, f).dropDuplicates(["delivery_id", "line_no"])
+    if where is None:
+        typed = conform(landed, f)
+    else:
+        values = [F.col(f"{TYPED_PREFIX}{n}").alias(n) for n in f.value_names]
+        typed = parsed_once(landed, f).select(*_identity(f), *values).where(where)
+    typed = typed.dropDuplicates(["delivery_id", "line_no"])
     out = typed.where(validity(f, {n: F.col(n) for n in f.value_names}))
     if f.place_column == "cep":
         out = out.withColumn("island", island_of_region("cep"))

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.functions.calendar import week_start
+from epiflow.functions.geography import island_of_region
 from epiflow.functions.patient import age_band, sex_label, symptom_count, symptom_list
 from epiflow.operators import aggregate, merge, stats, surveillance
-from epiflow.operators.filtering import filter_records as filter_rows
+from epiflow.operators.filtering import condition
 from epiflow.plans import inputs
 
 # Regression of the standard model: diagnosis on vaccination, education and
@@ -103,9 +104,8 @@ def moving_average_infections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_average_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handler 9 with missing days as zero, for every region and day of the span."""
-    s = inputs.secretary(spark, data_dir).where(
-        F.col("report_date").between(F.lit(inputs.SPAN_START).cast("date"), F.lit(inputs.SPAN_END).cast("date"))
-    )
+    span = F.col("report_date").between(F.lit(inputs.SPAN_START).cast("date"), F.lit(inputs.SPAN_END).cast("date"))
+    s = inputs.secretary(spark, data_dir, span)
     out = surveillance.moving_average(
         s, "diagnosed", ("cep",), 7, "zero",
         places=inputs.regions(spark, data_dir), start=inputs.SPAN_START, end=inputs.SPAN_END,
@@ -132,14 +132,9 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handler 2: valid patients of the standard dates and islands aged 65 or more."""
-    return filter_rows(
-        inputs.hospital(spark, data_dir),
-        start=FILTER_START,
-        end=FILTER_END,
-        islands=FILTER_ISLANDS,
-        where=FILTER_PREDICATE,
-        columns=FILTER_COLUMNS,
-    )
+    island = island_of_region("cep")
+    wanted = condition(start=FILTER_START, end=FILTER_END, islands=FILTER_ISLANDS, where=FILTER_PREDICATE, island=island)
+    return inputs.hospital(spark, data_dir, wanted).select(*FILTER_COLUMNS)
 
 
 def correlation_vaccination_education(spark: SparkSession, data_dir: str) -> DataFrame:

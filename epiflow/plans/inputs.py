@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.operators.quality import valid_lines
@@ -14,14 +14,14 @@ SPAN_START = "2026-01-05"
 SPAN_END = "2026-03-29"
 
 
-def hospital(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid hospital lines, each once, typed, with ``island``."""
-    return valid_lines(read_feed(spark, data_dir, HOSPITAL), HOSPITAL)
+def hospital(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """Valid hospital lines, each once, typed, with ``island``; only those that meet ``where``."""
+    return valid_lines(read_feed(spark, data_dir, HOSPITAL), HOSPITAL, where=where)
 
 
-def secretary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid health-department lines, each once, typed, with ``island``."""
-    return valid_lines(read_feed(spark, data_dir, SECRETARY), SECRETARY)
+def secretary(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """Valid health-department lines, each once, typed, with ``island``; only those that meet ``where``."""
+    return valid_lines(read_feed(spark, data_dir, SECRETARY), SECRETARY, where=where)
 
 
 def who(spark: SparkSession, data_dir: str) -> DataFrame:
