@@ -16,6 +16,7 @@ JOBS = [
     "stream_ingest_messages",
     "nowcast_diagnoses",
     "late_message_backfill",
+    "stream_alerts",
     "provisional_alerts",
 ]
 
