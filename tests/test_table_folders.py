@@ -15,6 +15,7 @@ from table_checks import data_dir
 JOBS = [
     "stream_ingest_messages",
     "nowcast_diagnoses",
+    "stream_daily_totals",
     "late_message_backfill",
     "stream_alerts",
     "provisional_alerts",
