@@ -19,6 +19,7 @@ JOBS = [
     "nowcast_diagnoses",
     "stream_daily_totals",
     "late_message_backfill",
+    "stream_merge",
     "stream_alerts",
     "provisional_alerts",
 ]
