@@ -22,6 +22,7 @@ JOBS = [
     "stream_merge",
     "stream_alerts",
     "provisional_alerts",
+    "stream_merge_islands",
 ]
 
 
