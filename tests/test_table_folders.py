@@ -20,6 +20,7 @@ JOBS = [
     "stream_daily_totals",
     "late_message_backfill",
     "stream_merge",
+    "stream_moving_average",
     "stream_alerts",
     "provisional_alerts",
     "stream_merge_islands",
