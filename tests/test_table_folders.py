@@ -14,6 +14,7 @@ from table_checks import data_dir
 
 JOBS = [
     "stream_ingest_messages",
+    "stream_quarantine",
     "stream_filter_records",
     "stream_drop_redeliveries",
     "nowcast_diagnoses",
