@@ -25,6 +25,7 @@ JOBS = [
     "stream_alerts",
     "provisional_alerts",
     "stream_merge_islands",
+    "stream_statistics",
     "stream_regression",
 ]
 
