@@ -24,6 +24,7 @@ JOBS = [
     "stream_moving_average",
     "stream_alerts",
     "provisional_alerts",
+    "stream_weekly_totals",
     "stream_merge_islands",
     "stream_statistics",
     "stream_regression",
