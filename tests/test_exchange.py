@@ -10,6 +10,8 @@ import pytest
 from epiflow.operators.publish import new_version, publish_snapshot, read_snapshot
 from epiflow.plans import exchange, landing
 from epiflow.plans import reference_sql as ref
+from epiflow.schemas import SECRETARY
+from epiflow.sources import files
 
 from table_checks import assert_same_rows, data_dir
 
@@ -70,3 +72,32 @@ def test_readers_see_only_complete_snapshots(spark, scratch_dir):
     assert read_snapshot(spark, path).count() == 3
     publish_snapshot(spark.range(5), path)
     assert read_snapshot(spark, path).count() == 5
+
+
+@pytest.mark.parametrize("layout", ["csv", "json"])
+def test_each_delivery_becomes_one_file(spark, scratch_dir, layout):
+    lines = spark.range(6000, numPartitions=6).selectExpr(
+        "id % 12 AS delivery_id", "int(id div 12) + 1 AS line_no", "int(id) AS record_id", "int(id % 2) AS diagnosed",
+        "1 AS vaccinated", "11001 AS cep", "2 AS education", "int(id) AS population", "date'2026-01-05' AS report_date",
+    )
+    known = spark.range(12).withColumnRenamed("id", "delivery_id")
+    path, fields = f"{scratch_dir}/one-file-{layout}", ["delivery_id", "line_no", *[f.name for f in SECRETARY.fields]]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # The small side of a join is found small only while the job runs; the lines are too large for that.
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "20KB")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        if layout == "json":  # joins the lines with each delivery's bounds
+            files.write_json_arrays(lines, path, SECRETARY)
+            back = files.read_json_arrays(spark, path, SECRETARY)
+        else:
+            lines = lines.join(known, "delivery_id", "left_semi")
+            files.write_delimited(lines, path, SECRETARY, ",", "\n")
+            back = files.read_delimited(spark, path, SECRETARY, ",")
+        assert len(back.inputFiles()) == 12
+        assert sorted(map(tuple, back.select(fields).collect())) == sorted(map(tuple, lines.select(fields).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
