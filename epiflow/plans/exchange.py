@@ -81,9 +81,9 @@ def nightly_region_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the hospital batches one after another into a day-partitioned table; return the final table.
+    """Load the hospital batches in order into a day-partitioned table; return the final table.
 
-    Valid lines are staged once, partitioned by batch; each batch load then
+    Valid lines are staged once; each batch then
     replaces exactly the report days it contains. Deliveries missing from
     the manifest belong to no batch and are not loaded.
     """
@@ -91,7 +91,7 @@ def load_week(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = inputs.hospital(spark, data_dir).join(d.select("delivery_id", "batch_id"), "delivery_id", "inner")
     root = run_folder(spark, "weekly_load")
     staged_path, table_path = f"{root}/staged", f"{root}/hospital_by_day"
-    lines.select(*LOADED_COLUMNS).write.mode("overwrite").partitionBy("batch_id").parquet(staged_path)
+    lines.select(*LOADED_COLUMNS).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     batches = d.groupBy("batch_id").agg(F.max("received_at").alias("last_received"))
     load_batches(staged, load_order(batches), table_path)

@@ -6,8 +6,9 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from epiflow.operators.publish import new_version, publish_snapshot, read_snapshot
+from epiflow.operators.publish import load_batches, new_version, publish_snapshot, read_snapshot
 from epiflow.plans import exchange, landing
 from epiflow.plans import reference_sql as ref
 from epiflow.schemas import SECRETARY
@@ -101,3 +102,27 @@ def test_each_delivery_becomes_one_file(spark, scratch_dir, layout):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_batches_are_loaded_by_one_job(spark, scratch_dir):
+    staged = spark.createDataFrame(
+        [("a", 1, 1, "2026-01-05"), ("a", 1, 2, "2026-01-06"), ("b", 2, 1, "2026-01-06"), ("c", 3, 1, "2026-01-07"), (None, 4, 1, "2026-01-07")],
+        "batch_id string, delivery_id long, line_no int, report_date string",
+    ).withColumn("report_date", F.col("report_date").cast("date"))
+
+    def load(order, path):
+        load_batches(staged, order, path)
+        table = spark.read.schema(staged.schema).parquet(path)
+        return sorted((r.batch_id, r.line_no, r.report_date.day) for r in table.collect())
+
+    assert load(["a", "b", None], f"{scratch_dir}/batches") == [("a", 1, 5), ("b", 1, 6)]
+    assert load(["c", "a"], f"{scratch_dir}/batches") == [("a", 1, 5), ("a", 2, 6), ("c", 1, 7)]
+    assert load(["a", "b", "a"], f"{scratch_dir}/reloaded") == [("a", 1, 5), ("a", 2, 6)]
+    tracker, group = spark.sparkContext.statusTracker(), "loads-of-batches"
+    jobs = []
+    for order in (["a"], ["a", "b", "c"]):
+        spark.sparkContext.setJobGroup(f"{group}-{len(order)}", "")
+        load_batches(staged, order, f"{scratch_dir}/counted-{len(order)}")
+        jobs.append(len(tracker.getJobIdsForGroup(f"{group}-{len(order)}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
