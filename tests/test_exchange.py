@@ -126,3 +126,13 @@ def test_batches_are_loaded_by_one_job(spark, scratch_dir):
         jobs.append(len(tracker.getJobIdsForGroup(f"{group}-{len(order)}")))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[0] == jobs[1]
+
+
+def test_json_lines_are_compressed_in_parts_of_bounded_length(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(files, "LINES_PER_PART", 400)
+    row = "1 AS island, DATE'2026-01-05' AS report_date, 2 AS deaths, 3 AS population, 4 AS recovered, 5 AS vaccinated_count"
+    lines = spark.range(0, 1000, 1, 1).selectExpr(*row.split(", "))
+    files.write_json_lines(lines, f"{scratch_dir}/lines", "who")
+    back = files.read_json_lines(spark, f"{scratch_dir}/lines", "who")
+    assert len(back.inputFiles()) == 3 and all(name.endswith(".json.gz") for name in back.inputFiles())
+    assert back.count() == 1000 and back.distinct().count() == 1
