@@ -101,8 +101,9 @@ def load_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def _valid_of_layout(spark: SparkSession, data_dir: str, feed, layout: str) -> DataFrame:
     d = inputs.deliveries(spark, data_dir)
     keep = d.where((F.col("layout") == layout) & (F.col("feed") == feed.name)).select("delivery_id")
-    valid = typed_lines(read_feed(spark, data_dir, feed), d, feed)
-    return valid.join(keep, "delivery_id", "left_semi")
+    # Lines of other layouts go before the shuffle that keeps each line once.
+    landed = read_feed(spark, data_dir, feed).join(keep, "delivery_id", "left_semi")
+    return typed_lines(landed, d, feed)
 
 
 def hospital_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

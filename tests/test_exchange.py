@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from epiflow.operators.publish import load_batches, new_version, publish_snapshot, read_snapshot
 from epiflow.plans import exchange, landing
 from epiflow.plans import reference_sql as ref
-from epiflow.schemas import SECRETARY
+from epiflow.schemas import HOSPITAL, SECRETARY
 from epiflow.sources import files
 
 from table_checks import assert_same_rows, data_dir
@@ -136,3 +136,9 @@ def test_json_lines_are_compressed_in_parts_of_bounded_length(spark, scratch_dir
     back = files.read_json_lines(spark, f"{scratch_dir}/lines", "who")
     assert len(back.inputFiles()) == 3 and all(name.endswith(".json.gz") for name in back.inputFiles())
     assert back.count() == 1000 and back.distinct().count() == 1
+
+
+def test_lines_of_other_layouts_are_left_out_before_the_shuffle(spark):
+    lines = exchange._valid_of_layout(spark, data_dir("sf0.01"), HOSPITAL, "csv")
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Aggregate") < plan.index("LeftSemi")  # the plan's last steps come first
