@@ -14,12 +14,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiflow.operators.quality import rejects, valid_lines
+from epiflow.functions.geography import island_of_region
+from epiflow.operators.quality import clean, rejects, valid_lines
 from epiflow.schemas import Feed, feed
 
+DAY_PARTS = 16
+
 # Column order of each feed's typed table.
 TYPED_COLUMNS = {
     "hospital": [
@@ -50,11 +53,30 @@ def with_manifest(df: DataFrame, deliveries: DataFrame, columns: Sequence[str])
 
 def typed_lines(landed: DataFrame, deliveries: DataFrame, which: Feed | str) -> DataFrame:
     """Valid lines of a feed, each once, typed, with island and manifest columns."""
-    f = feed(which)
+    return _with_typed_columns(valid_lines(landed, which), deliveries, feed(which))
+
+
+def _with_typed_columns(lines: DataFrame, deliveries: DataFrame, f: Feed) -> DataFrame:
     cols = TYPED_COLUMNS[f.name]
-    manifest_cols = [c for c in ("layout", "source_file") if c in cols]
-    lines = valid_lines(landed, f)
-    return with_manifest(lines, deliveries, manifest_cols).select(*cols)
+    return with_manifest(lines, deliveries, [c for c in ("layout", "source_file") if c in cols]).select(*cols)
+
+
+def typed_lines_by_day(landed: DataFrame, deliveries: DataFrame, which: Feed | str) -> DataFrame:
+    """The rows of :func:`typed_lines`, dealt by day for a table partitioned by ``report_date``.
+
+    Copies of a line name the same day, so the one shuffle that brings a day's
+    rows together also lets each line be kept once. Each day is dealt in
+    DAY_PARTS parts, so that a day holding many rows doesn't end in one task.
+    """
+    f = feed(which)
+    part = F.pmod(F.hash("delivery_id", "line_no"), F.lit(DAY_PARTS))
+    dealt = clean(landed, f).withColumn("_part", part).repartition("report_date", "_part")
+    # The table is written in this order too, so that one sort serves both.
+    copies = Window.partitionBy("report_date", "_part", "delivery_id", "line_no").orderBy("line_no")
+    lines = dealt.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_part", "_copy")
+    if f.place_column == "cep":
+        lines = lines.withColumn("island", island_of_region("cep"))
+    return _with_typed_columns(lines, deliveries, f)
 
 
 def quarantine_lines(landed: DataFrame, deliveries: DataFrame, which: Feed | str) -> DataFrame:
@@ -100,8 +122,8 @@ def ingest(
 ) -> DataFrame:
     """Land a feed: write the typed table and the quarantine, return the typed table as read back."""
     f = feed(which)
-    typed = typed_lines(landed, deliveries, f)
+    typed = typed_lines_by_day(landed, deliveries, f)
     schema = typed.schema
-    write_by_day(typed, table_path)
+    typed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("report_date").parquet(table_path)
     quarantine_lines(landed, deliveries, f).write.mode("overwrite").parquet(quarantine_path)
     return read_by_day(spark, table_path, schema, TYPED_COLUMNS[f.name])

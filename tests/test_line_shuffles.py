@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from epiflow.operators.ingest import ingest, typed_lines_by_day
 from epiflow.operators.quality import valid_lines
 from epiflow.schemas import DELIVERIES_SCHEMA, HOSPITAL, WHO
 
@@ -25,3 +26,12 @@ def plan_of(df):
 def test_only_columns_read_later_are_shuffled(spark):
     lines = valid_lines(spark.createDataFrame([], HOSPITAL.landed_schema()).repartition(2), HOSPITAL)
     assert "first(symptom1" not in plan_of(lines.groupBy("cep").count())
+
+
+def test_lines_are_shuffled_once_on_their_way_to_the_table(spark, tmp_path):
+    manifest = spark.createDataFrame([], DELIVERIES_SCHEMA)
+    by_day = typed_lines_by_day(landed_reports(spark), manifest.limit(0), WHO)
+    assert plan_of(by_day).count("Exchange hashpartitioning(report_date") == 1
+    assert "Exchange hashpartitioning(delivery_id#" not in plan_of(by_day).split("Exchange hashpartitioning(report_date")[1]
+    table = ingest(spark, landed_reports(spark), manifest, WHO, f"{tmp_path}/who", f"{tmp_path}/quarantine")
+    assert sorted((r.delivery_id, r.line_no, r.deaths) for r in table.collect()) == [(7, 1, 5), (7, 2, 6), (7, 40_000, 5), (8, 1, 5)]
