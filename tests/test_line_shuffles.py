@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from epiflow.operators.audit import delivery_line_counts, line_status
 from epiflow.operators.ingest import ingest, typed_lines_by_day
 from epiflow.operators.quality import valid_lines
-from epiflow.schemas import DELIVERIES_SCHEMA, HOSPITAL, WHO
+from epiflow.schemas import DELIVERIES_SCHEMA, HOSPITAL, SECRETARY, WHO
 
 # Made-up reports: line 2 landed twice, line 3 has no readable number of deaths.
 REPORTS = [(7, 1, "5"), (7, 2, "6"), (7, 2, "6"), (7, 3, "many"), (7, 40_000, "5"), (8, 1, "5")]
@@ -38,6 +40,13 @@ def test_lines_are_shuffled_once_on_their_way_to_the_table(spark, tmp_path):
     assert sorted((r.delivery_id, r.line_no, r.deaths) for r in table.collect()) == [(7, 1, 5), (7, 2, 6), (7, 40_000, 5), (8, 1, 5)]
 
 
+@pytest.mark.parametrize("feed", [HOSPITAL, SECRETARY])
+def test_patients_are_shuffled_once_for_the_nightly_board(spark, feed):
+    landed = spark.createDataFrame([], feed.landed_schema())
+    plan = plan_of(typed_lines_by_day(landed, spark.createDataFrame([], DELIVERIES_SCHEMA), feed))
+    assert plan.count("Exchange hashpartitioning(report_date") == 1 and "rangepartitioning" not in plan
+
+
 def test_lines_are_counted_without_a_row_for_each(spark):
     status = line_status(landed_reports(spark, REPORTS + [(9, i, "5") for i in range(1, 3001)]), WHO)
     assert status.count() == 4
